@@ -50,3 +50,138 @@ def diagnose_trip_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     notes = R.rule_notes()
     return scored.select(*keep, "score", "pred", "status", notes.alias("rules"),
                          R.final_status(notes, F.col("status")).alias("status_final"))
+
+
+# ---------------------------------------------------------------- pointwise
+
+def serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard detector input per reading (no nulls, serve ranges)."""
+    from fleetpulse.plans.telemetry import serving_inputs
+    forest = load_detector(spark, tables_dir, POINTWISE_MODEL)
+    df = clean_readings(spark, tables_dir)
+    return serving_inputs(df, forest.features).select("reading_id", *forest.features)
+
+
+def _pointwise_scored(spark: SparkSession, tables_dir: str, df: DataFrame | None = None) -> DataFrame:
+    """Readings with pointwise ``score``/``pred``/``status`` next to the
+    original (unfilled) signals."""
+    from fleetpulse.plans.telemetry import serving_columns
+    forest = load_detector(spark, tables_dir, POINTWISE_MODEL)
+    df = clean_readings(spark, tables_dir) if df is None else df
+    inputs = [f"_x_{c}" for c in forest.features]
+    xs = serving_columns(forest.features)
+    base = df.withColumns({i: xs[c] for c, i in zip(forest.features, inputs)})
+    return score(base, forest, inputs).drop(*inputs)
+
+
+def pointwise_final_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pointwise detector verdict per reading, overridden by base rules."""
+    scored = _pointwise_scored(spark, tables_dir)
+    notes = R.rule_notes()
+    return scored.select("reading_id", "score", "pred", "status", notes.alias("notes"),
+                         R.final_status(notes, F.col("status")).alias("status_final"))
+
+
+def anomaly_rate_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each vehicle's readings that the pointwise detector flags."""
+    scored = _pointwise_scored(spark, tables_dir)
+    g = scored.groupBy("vehicle_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("pred") == -1, 1)).alias("n_anomalous"),
+        F.count(F.when(R.any_rule(), 1)).alias("n_rules"))
+    return g.select("vehicle_id", "n_rows", "n_anomalous",
+                    (F.col("n_anomalous") / F.col("n_rows")).alias("anomaly_rate"), "n_rules")
+
+
+def hard_rule_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard gate with and without the pointwise detector."""
+    scored = _pointwise_scored(spark, tables_dir)
+    hard, critical = R.hard_condition(), R.critical_condition()
+    return scored.select(
+        "reading_id", hard.alias("hard"), critical.alias("critical"),
+        R.gated_status(hard, critical, None).alias("status_no_model"), "pred",
+        R.gated_status(hard, critical, F.col("pred")).alias("status"))
+
+
+def explain_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered findings that explain each dashboard verdict."""
+    scored = _pointwise_scored(spark, tables_dir)
+    status = R.gated_status(R.hard_condition(), R.critical_condition(), F.col("pred"))
+    out = scored.withColumn("status", status).withColumn("findings", R.findings(F.col("status")))
+    return out.select("reading_id", "status", "findings",
+                      F.array_join("findings", " | ").alias("message"))
+
+
+# ---------------------------------------------------------------- rolling model parts
+
+def fit_scaler_table(df: DataFrame, features: list[str]) -> DataFrame:
+    """Mean and population std (0 becomes 1) per feature, one pass."""
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for f in features:
+        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
+    one = df.agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.lit(i).alias("position"), F.col(f"m_{f}").alias("mean"),
+                 F.when(F.col(f"s_{f}") == 0, F.lit(1.0)).otherwise(F.col(f"s_{f}")).alias("scale"))
+        for i, f in enumerate(features)]))
+    return one.select(stacked.alias("_s"), "n_rows").select("_s.*", "n_rows")
+
+
+def fit_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standard scaler of the rolling detector fitted on its training rows."""
+    feats = [c for s in ROLLING_SIGNALS for c in (f"{s}_mean", f"{s}_std")]
+    rows = rolling_feature_rows(spark, tables_dir)
+    return fit_scaler_table(rows, feats).select(
+        "feature", F.col("position").cast("int"), "mean", "scale", "n_rows")
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling training rows standardised by detector 1001's stored scaler."""
+    forest = load_detector(spark, tables_dir, ROLLING_MODEL)
+    rows = rolling_feature_rows(spark, tables_dir, keep=["reading_id"])
+    missing = [f for f in forest.features if f not in rows.columns]
+    if missing:
+        raise ValueError(f"rows lack features of detector {forest.model_id}: {missing}")
+    z = [((F.col(f) - F.lit(float(forest.scaler_mean[i]))) / F.lit(float(forest.scaler_scale[i]))).alias(f)
+         for i, f in enumerate(forest.features)]
+    return rows.select("reading_id", *z)
+
+
+def calibrate_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rolling forest's raw-score offset at its contamination share."""
+    from fleetpulse.operators.quantiles import exact_quantile
+    from fleetpulse.session import materialize
+    forest = load_detector(spark, tables_dir, ROLLING_MODEL)
+    rows = rolling_feature_rows(spark, tables_dir, keep=["reading_id"])
+    raw = materialize(score(rows, forest, raw_col="raw").select("raw"))
+    n = raw.count()
+    offset = exact_quantile(raw, "raw", 0.02)
+    n_below = raw.filter(F.col("raw") < F.lit(offset)).count() if offset is not None else 0
+    return spark.createDataFrame([(forest.model_id, n, offset, n_below)],
+                                 "model_id bigint, n_rows bigint, offset double, n_below bigint")
+
+
+def approx_anomaly_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-pass approximate calibration offset of the stored rolling forest."""
+    forest = load_detector(spark, tables_dir, ROLLING_MODEL)
+    rows = rolling_feature_rows(spark, tables_dir, keep=["reading_id"])
+    raw = score(rows, forest, raw_col="raw")
+    return raw.agg(F.lit(forest.model_id).cast("long").alias("model_id"),
+                   F.count(F.lit(1)).alias("n_rows"),
+                   F.percentile_approx("raw", 0.02, 10000).alias("offset"))
+
+
+def validate_detector_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Structure checks of every stored detector's forest."""
+    from fleetpulse.sources.bundles import validate_bundles
+    from fleetpulse.sources.tables import read_table
+    return validate_bundles(read_table(spark, tables_dir, "detectors"),
+                            read_table(spark, tables_dir, "detector_nodes"))
+
+
+def score_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 3-second window scored with the stored time-window detector."""
+    from fleetpulse.plans.series import build_window_training_set
+    forest = load_detector(spark, tables_dir, WINDOW_MODEL)
+    rows = build_window_training_set(spark, tables_dir)
+    return score(rows, forest).select("file_name", "window_id", "score", "pred", "status")

@@ -72,10 +72,21 @@ def sanitize_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sanitize(df).select("reading_id", "file_name", "line_no", *PANEL_SIGNALS)
 
 
+SEA_LEVEL_KPA = 101.3
+
+
+def serving_columns(features: list[str]) -> dict:
+    """Pointwise model input per feature: null or zero pressure as sea level,
+    serve clamps, then remaining nulls as 0.0."""
+    out = {}
+    for s in features:
+        v = F.col(s)
+        if s == "baro_kpa":
+            v = F.when(v.isNull() | (v == 0), F.lit(SEA_LEVEL_KPA)).otherwise(v)
+        out[s] = F.coalesce(clamp_profile("serve", s, v), F.lit(0.0))
+    return out
+
+
 def serving_inputs(df: DataFrame, features: list[str]) -> DataFrame:
-    """Pointwise model input: null or zero pressure as 101.3, serve clamps,
-    then remaining nulls as 0.0."""
-    if "baro_kpa" in features:
-        df = df.withColumn("baro_kpa", F.when(F.col("baro_kpa").isNull() | (F.col("baro_kpa") == 0),
-                                              F.lit(101.3)).otherwise(F.col("baro_kpa")))
-    return df.withColumns({s: F.coalesce(clamp_profile("serve", s), F.lit(0.0)) for s in features})
+    """Replace ``features`` by the pointwise model input."""
+    return df.withColumns(serving_columns(features))
