@@ -81,3 +81,30 @@ def write_can_rejects(spark: SparkSession, tables_dir: str, out_path: str) -> No
 def assemble_can_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six-signal samples, one at each manifold-pressure frame of a device."""
     return D.assemble_can(D.decode_can(can_frames(spark, tables_dir)))
+
+
+UNION_COLUMNS = ["source_kind", "source_id", "seq", "ts", "speed", "coolant_temp", "tps", "maf", "map",
+                 "rpm", "speed_kmh", "coolant_c", "tps_pct", "fuel_pct", "fuel_rate", "engine_load",
+                 "iat_c", "baro_kpa"]
+
+
+def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One telemetry table from trip logs, serial lines, CAN frames and adapter
+    polls, unioned by column name (absent columns null, duplicates kept)."""
+    from fleetpulse.functions.signals import CORE_SIGNALS, PANEL_SIGNALS
+    from fleetpulse.sources.tables import clean_readings
+    logs = clean_readings(spark, tables_dir).select(
+        F.lit("log").alias("source_kind"), F.col("file_name").alias("source_id"),
+        F.col("line_no").alias("seq"), "ts", *PANEL_SIGNALS)
+    dev = F.col("device_id").cast("string").alias("source_id")
+    serial = decode_serial_lines(spark, tables_dir).select(
+        F.lit("serial").alias("source_kind"), dev, "seq", F.col("received_at").alias("ts"), *CORE_SIGNALS)
+    can = assemble_can_samples(spark, tables_dir).select(
+        F.lit("can").alias("source_kind"), dev, "seq", F.col("captured_at").alias("ts"), *CORE_SIGNALS)
+    adapter = assemble_adapter_polls(spark, tables_dir).select(
+        F.lit("adapter").alias("source_kind"), dev, F.col("cycle").alias("seq"),
+        F.col("polled_at").alias("ts"), *PANEL_SIGNALS)
+    out = logs
+    for part in (serial, can, adapter):
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out.select(*UNION_COLUMNS)
