@@ -86,8 +86,17 @@ def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled_slots(spark, tables_dir).select("file_name", "pos", "slot_ts", *PANEL_SIGNALS)
 
 
+def wide_plans(spark: SparkSession) -> None:
+    """Window plans carry 54 feature columns through several projections and
+    filters; Catalyst's constraint propagation grows combinatorially on such
+    plans and can exhaust the driver heap, so it is turned off for them. It only
+    infers extra not-null filters, which these plans do not need."""
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hopping 3 s windows every 1 s with features and the majority label."""
+    wide_plans(spark)
     slots = filled_slots(spark, tables_dir, keep_occupied=True)
     return FT.hopping_windows(slots, PANEL_SIGNALS, 3.0, 1.0, 10.0, label="label")
 
