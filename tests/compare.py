@@ -49,7 +49,7 @@ def _norm(v, digits: int):
     if isinstance(v, dt.datetime):
         return _norm(pd.Timestamp(v), digits)
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return int(pd.Timestamp(v).value // 1000)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
