@@ -142,7 +142,8 @@ def interpolate_gaps(grid: DataFrame, signals: list[str], limit: int = 5, key: s
 
     Only occupied slots and the ``limit`` slots after each one can hold a
     value, so the dense grid is never built: each occupied slot emits itself
-    and the empty slots up to the next occupied one (at most ``limit``). The
+    and the empty slots up to the next occupied one (at most ``limit``); the
+    grid ends at the source's last occupied slot. The
     nearest non-null value before comes from a running ``last``; the nearest
     after from the same over a descending order (a frame to the end of the
     partition would be quadratic).
@@ -153,8 +154,8 @@ def interpolate_gaps(grid: DataFrame, signals: list[str], limit: int = 5, key: s
     period = int(1000 / hz)
     asc = Window.partitionBy(key).orderBy("pos")
     g = grid.withColumn("_next", F.lead("pos").over(asc)).withColumn("_first", F.col("bucket") - F.col("pos"))
-    reach = F.least(F.col("pos") + F.lit(limit),
-                    F.coalesce(F.col("_next") - 1, F.col("pos") + F.lit(limit)))
+    # The grid ends at the last occupied slot, so the last one emits only itself.
+    reach = F.least(F.col("pos") + F.lit(limit), F.coalesce(F.col("_next") - 1, F.col("pos")))
     extra = [c for c in grid.columns if c not in signals + [key, "pos", "bucket", "slot_ts"]]
     g = g.withColumn("_p", F.explode(F.sequence(F.col("pos"), reach)))
     own = F.col("_p") == F.col("pos")

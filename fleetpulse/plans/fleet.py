@@ -12,14 +12,20 @@ from fleetpulse.functions.signals import (PANEL_SIGNALS, POINTWISE_SIGNALS, ROLL
                                           clamp_profile)
 from fleetpulse.functions.time import seconds_between
 from fleetpulse.operators.quantiles import exact_median
-from fleetpulse.sources.tables import FILE_ORDER, clean_readings, read_table
+from fleetpulse.sources.tables import clean_readings, file_order, read_table
 
 log = logging.getLogger(__name__)
 
 SPEED_FACTOR = 1.60934
 SPEED_LIMIT = 260.0
-RUN = FILE_ORDER.rowsBetween(Window.unboundedPreceding, 0)
-WHOLE_FILE = Window.partitionBy("file_name")
+
+
+def _run() -> Window:
+    return file_order().rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _whole_file() -> Window:
+    return Window.partitionBy("file_name")
 
 
 def fix_speed_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +59,7 @@ def standard_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "readings").join(files, "file_name", "left_semi")
     from fleetpulse.sources.tables import clean_columns, readings_in_file_order
     df = clean_columns(readings_in_file_order(raw))
-    p99 = F.percentile("speed_kmh", 0.99).over(WHOLE_FILE)
+    p99 = F.percentile("speed_kmh", 0.99).over(_whole_file())
     df = df.withColumn("speed_kmh", F.when(p99 > SPEED_LIMIT, F.col("speed_kmh") * SPEED_FACTOR)
                        .otherwise(F.col("speed_kmh")))
     df = df.withColumns({s: clamp_profile("ingest", s) for s in PANEL_SIGNALS})
@@ -117,7 +123,7 @@ def align_signal_columns(spark: SparkSession, tables_dir: str, signals: list[str
     """Readings projected onto a model's signal list; absent signals as 0.0,
     files with fewer than ``min_present`` usable signals left out."""
     df = clean_readings(spark, tables_dir, ordered=True)
-    present = {f"_p_{s}": (F.count(s).over(WHOLE_FILE) > 0) for s in signals}
+    present = {f"_p_{s}": (F.count(s).over(_whole_file()) > 0) for s in signals}
     df = df.withColumns(present)
     n_present = sum((F.col(f"_p_{s}").cast("int") for s in signals), F.lit(0))
     df = df.withColumn("n_present", n_present.cast("int")).filter(F.col("n_present") >= min_present)
@@ -151,9 +157,9 @@ def daily_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _runs(df: DataFrame, flag: str, run: str) -> DataFrame:
     """Number maximal runs of consecutive rows (file order) where ``flag`` holds."""
-    prev = F.lag(flag).over(FILE_ORDER)
+    prev = F.lag(flag).over(file_order())
     start = F.col(flag) & ~F.coalesce(prev, F.lit(False))
-    return df.withColumn(run, F.sum(start.cast("int")).over(RUN))
+    return df.withColumn(run, F.sum(start.cast("int")).over(_run()))
 
 
 def overheat_episodes(spark: SparkSession, tables_dir: str, above: float = 110.0) -> DataFrame:
@@ -177,7 +183,7 @@ def sensor_dropout_runs(spark: SparkSession, tables_dir: str, min_len: int = 10)
     cols = {}
     for s in PANEL_SIGNALS:
         cols[f"_n_{s}"] = F.col(s).isNull()
-        cols[f"_has_{s}"] = F.count(s).over(WHOLE_FILE) > 0
+        cols[f"_has_{s}"] = F.count(s).over(_whole_file()) > 0
     df = df.withColumns(cols)
     for s in PANEL_SIGNALS:
         df = _runs(df, f"_n_{s}", f"_r_{s}")
@@ -196,7 +202,7 @@ def sensor_dropout_runs(spark: SparkSession, tables_dir: str, min_len: int = 10)
 def time_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose time is earlier than a reading above them in the file."""
     df = clean_readings(spark, tables_dir, ordered=True).filter(F.col("ts").isNotNull())
-    before = F.max("ts").over(FILE_ORDER.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.max("ts").over(file_order().rowsBetween(Window.unboundedPreceding, -1))
     df = df.withColumn("_prev_max", before).filter(F.col("_prev_max") > F.col("ts"))
     return df.select("reading_id", "file_name", "line_no", "ts",
                      seconds_between(F.col("_prev_max"), F.col("ts")).alias("lag_sec"))

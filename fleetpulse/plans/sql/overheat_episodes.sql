@@ -19,5 +19,5 @@ WITH d AS (SELECT * REPLACE (
   SELECT *, rn - row_number() OVER (PARTITION BY file_name, hot ORDER BY line_no, reading_id) AS grp FROM f
 )
 SELECT file_name, any_value(vehicle_id) AS vehicle_id, min(line_no) AS start_line, max(line_no) AS end_line,
-  count(*) AS n_readings, max(coolant_c) AS peak_coolant, arg_min(ts, rn) AS start_ts, arg_max(ts, rn) AS end_ts
+  count(*) AS n_readings, max(coolant_c) AS peak_coolant, arg_min_null(ts, rn) AS start_ts, arg_max_null(ts, rn) AS end_ts
 FROM g WHERE hot GROUP BY file_name, grp

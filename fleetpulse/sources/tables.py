@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.signals import PANEL_SIGNALS, clean_label, clean_signal
 from fleetpulse.functions.time import parse_logged_time
 
-# File order of trip readings: line position, ties by reading id.
-FILE_ORDER = Window.partitionBy("file_name").orderBy("line_no", "reading_id")
+def file_order() -> Window:
+    """File order of trip readings: line position, ties by reading id."""
+    return Window.partitionBy("file_name").orderBy("line_no", "reading_id")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,11 +38,11 @@ def readings_in_file_order(df: DataFrame) -> DataFrame:
 
     Copies of a reading are identical, so they sit next to each other in file
     order and a ``lag`` over the same window spec removes them. Later windows
-    over :data:`FILE_ORDER` then reuse this shuffle and sort: the whole per-file
+    over :func:`file_order` then reuse this shuffle and sort: the whole per-file
     chain costs one exchange instead of two (a separate ``dropDuplicates`` would
     hash by ``reading_id`` first).
     """
-    prev = F.lag("reading_id").over(FILE_ORDER)
+    prev = F.lag("reading_id").over(file_order())
     return (df.withColumn("_prev_id", prev)
               .filter(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("reading_id")))
               .drop("_prev_id"))

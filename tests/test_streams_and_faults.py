@@ -1,0 +1,84 @@
+"""Streaming restart against the batch composition; classifier split and accuracy."""
+
+import os
+import tempfile
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+
+from fleetpulse.operators import classifier as C
+from fleetpulse.plans import capture
+from fleetpulse.streaming import jobs as J
+from fleetpulse.streaming.runner import start_append
+
+
+def _copy_store(spark, src, dst, names):
+    for n in names:
+        spark.read.parquet(f"{src}/{n}.parquet").write.parquet(f"{dst}/{n}.parquet")
+
+
+def test_serial_stream_restarts_without_loss_or_repeats(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="fleetpulse-stream-")
+    _copy_store(spark, src, work, ["detectors", "detector_nodes"])
+    lines = spark.read.parquet(f"{src}/serial_lines.parquet")
+    cut = lines.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    lines.filter(F.col("seq") < cut).write.parquet(f"{work}/serial_lines.parquet")
+    sink, ck = f"{work}/sink", f"{work}/ck"
+    start_append(J.serial_scores_plan(spark, work), sink, ck).awaitTermination()
+    first = spark.read.parquet(sink).count()
+    lines.filter(F.col("seq") >= cut).write.mode("append").parquet(f"{work}/serial_lines.parquet")
+    start_append(J.serial_scores_plan(spark, work), sink, ck).awaitTermination()
+    out = spark.read.parquet(sink)
+    assert out.count() > first
+    assert out.count() == out.select("device_id", "seq").distinct().count()
+    # Same rows as one run over all lines, and the decoded batch rows.
+    full_sink, full_ck = f"{work}/sink2", f"{work}/ck2"
+    start_append(J.serial_scores_plan(spark, work), full_sink, full_ck).awaitTermination()
+    a = out.orderBy("device_id", "seq").toPandas()
+    b = spark.read.parquet(full_sink).orderBy("device_id", "seq").toPandas()
+    pd.testing.assert_frame_equal(a.reset_index(drop=True), b.reset_index(drop=True))
+    decoded = capture.decode_serial_lines(spark, src)
+    assert decoded.count() == len(a)
+
+
+def test_stream_rule_alerts_emit_each_reading_once(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    out = J.stream_rule_alerts(spark, src)
+    assert out.count() == out.select("reading_id").distinct().count()
+    from fleetpulse.plans.telemetry import rule_notes
+    want = rule_notes(spark, src).filter(F.col("notes") != "").count()
+    assert out.count() == want
+
+
+def labelled(spark, n=600, seed=3):
+    rng = np.random.default_rng(seed)
+    lab = rng.choice(["a", "b", "c"], size=n, p=[0.6, 0.3, 0.1])
+    x = rng.normal(size=(n, 2)) + np.where(lab[:, None] == "a", 0, np.where(lab[:, None] == "b", 5, -5))
+    pdf = pd.DataFrame({"file_name": [f"f{i % 7}" for i in range(n)], "window_id": np.arange(n),
+                        "label": lab, "x0": x[:, 0], "x1": x[:, 1]})
+    return spark.createDataFrame(pdf)
+
+
+def test_stratified_split_is_exact_and_stable(spark):
+    df = labelled(spark)
+    a = C.stratified_split(df, "label", ["file_name", "window_id"], 0.2, 42)
+    b = C.stratified_split(df.repartition(5), "label", ["file_name", "window_id"], 0.2, 42)
+    counts = df.groupBy("label").count().toPandas().set_index("label")["count"]
+    tests = a.filter("part = 'test'").groupBy("label").count().toPandas().set_index("label")["count"]
+    for lab, n in counts.items():
+        assert tests[lab] == int(np.floor(0.2 * n + 0.5))
+    key = ["file_name", "window_id", "part"]
+    assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
+
+
+def test_classifier_beats_the_majority_share(spark):
+    df = C.stratified_split(labelled(spark), "label", ["file_name", "window_id"], 0.2, 42)
+    model = C.fit_classifier(df.filter("part = 'train'"), ["x0", "x1"], "label", n_trees=30)
+    pred = C.classify(df.filter("part = 'test'"), model).toPandas()
+    acc = (pred.label == pred.predicted).mean()
+    assert acc >= 0.9 and acc >= pred.label.value_counts(normalize=True).max()
+    assert ((pred.confidence > 0) & (pred.confidence <= 1)).all()
+    rep = C.classification_report(spark.createDataFrame(pred[["label", "predicted"]])).toPandas()
+    assert abs(rep.set_index("class_name").loc["accuracy", "precision"] - acc) < 1e-12
