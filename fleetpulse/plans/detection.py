@@ -185,3 +185,10 @@ def score_window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     forest = load_detector(spark, tables_dir, WINDOW_MODEL)
     rows = build_window_training_set(spark, tables_dir)
     return score(rows, forest).select("file_name", "window_id", "score", "pred", "status")
+
+
+def write_diagnosis_report(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Run the batch diagnosis and write it as a CSV report, replacing any
+    earlier one."""
+    from fleetpulse.sources.sinks import write_report
+    write_report(diagnose_trip_logs(spark, tables_dir), out_path, ROLLING_SIGNALS)
