@@ -11,7 +11,7 @@ from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import (PANEL_SIGNALS, POINTWISE_SIGNALS, ROLLING_SIGNALS,
                                           clamp_profile)
 from fleetpulse.functions.time import seconds_between
-from fleetpulse.operators.quantiles import exact_median
+from fleetpulse.operators.quantiles import exact_median, grouped_exact_quantile
 from fleetpulse.sources.tables import clean_readings, file_order, read_table
 
 log = logging.getLogger(__name__)
@@ -31,9 +31,9 @@ def _whole_file() -> Window:
 def fix_speed_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, the 99th percentile speed rule and its outcome."""
     df = clean_readings(spark, tables_dir).filter(F.col("speed_kmh").isNotNull())
-    g = df.groupBy("file_name").agg(F.count("speed_kmh").alias("n_speed"),
-                                    F.percentile("speed_kmh", 0.99).alias("speed_p99"),
-                                    F.max("speed_kmh").alias("_max"))
+    p99 = grouped_exact_quantile(df, ["file_name"], "speed_kmh", 0.99).withColumnRenamed("quantile", "speed_p99")
+    top = df.groupBy("file_name").agg(F.max("speed_kmh").alias("_max"))
+    g = p99.withColumnRenamed("n", "n_speed").join(top, "file_name")
     rescaled = F.col("speed_p99") > SPEED_LIMIT
     return g.select("file_name", "n_speed", "speed_p99", rescaled.alias("rescaled"),
                     F.when(rescaled, F.col("_max") * SPEED_FACTOR).otherwise(F.col("_max")).alias("max_after"))
@@ -52,16 +52,19 @@ def standard_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     time, cleaned signals, the speed unit rule per file, ingest clamps, rows
     with no signal dropped, then ``seq`` by time within each file.
 
-    The per-file percentile is a window aggregate over the file partition the
-    ordering already needs, so the whole chain shuffles readings once.
+    The per-file percentile comes from a bracket search that never holds a
+    whole file's values in one task; its one-row-per-file result joins back on
+    the file key the later ordering partitions by.
     """
     files = read_table(spark, tables_dir, "log_files").select("file_name").distinct()
     raw = read_table(spark, tables_dir, "readings").join(files, "file_name", "left_semi")
     from fleetpulse.sources.tables import clean_columns, readings_in_file_order
     df = clean_columns(readings_in_file_order(raw))
-    p99 = F.percentile("speed_kmh", 0.99).over(_whole_file())
-    df = df.withColumn("speed_kmh", F.when(p99 > SPEED_LIMIT, F.col("speed_kmh") * SPEED_FACTOR)
-                       .otherwise(F.col("speed_kmh")))
+    p99 = grouped_exact_quantile(df, ["file_name"], "speed_kmh", 0.99).select(
+        "file_name", (F.col("quantile") > SPEED_LIMIT).alias("_rescale"))
+    df = df.join(p99, "file_name", "left")
+    df = df.withColumn("speed_kmh", F.when(F.coalesce("_rescale", F.lit(False)), F.col("speed_kmh") * SPEED_FACTOR)
+                       .otherwise(F.col("speed_kmh"))).drop("_rescale")
     df = df.withColumns({s: clamp_profile("ingest", s) for s in PANEL_SIGNALS})
     df = df.dropna(how="all", subset=PANEL_SIGNALS)
     seq = F.row_number().over(Window.partitionBy("file_name").orderBy(
