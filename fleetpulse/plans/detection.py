@@ -57,9 +57,10 @@ def diagnose_trip_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard detector input per reading (no nulls, serve ranges)."""
     from fleetpulse.plans.telemetry import serving_inputs
-    forest = load_detector(spark, tables_dir, POINTWISE_MODEL)
+    from fleetpulse.sources.bundles import load_metadata
+    features = list(load_metadata(spark, tables_dir, POINTWISE_MODEL)["features"])
     df = clean_readings(spark, tables_dir)
-    return serving_inputs(df, forest.features).select("reading_id", *forest.features)
+    return serving_inputs(df, features).select("reading_id", *features)
 
 
 def _pointwise_scored(spark: SparkSession, tables_dir: str, df: DataFrame | None = None) -> DataFrame:
@@ -137,13 +138,14 @@ def fit_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling training rows standardised by detector 1001's stored scaler."""
-    forest = load_detector(spark, tables_dir, ROLLING_MODEL)
+    from fleetpulse.sources.bundles import load_metadata
+    meta = load_metadata(spark, tables_dir, ROLLING_MODEL)
     rows = rolling_feature_rows(spark, tables_dir, keep=["reading_id"])
-    missing = [f for f in forest.features if f not in rows.columns]
+    missing = [f for f in meta["features"] if f not in rows.columns]
     if missing:
-        raise ValueError(f"rows lack features of detector {forest.model_id}: {missing}")
-    z = [((F.col(f) - F.lit(float(forest.scaler_mean[i]))) / F.lit(float(forest.scaler_scale[i]))).alias(f)
-         for i, f in enumerate(forest.features)]
+        raise ValueError(f"rows lack features of detector {ROLLING_MODEL}: {missing}")
+    z = [((F.col(f) - F.lit(float(meta["scaler_mean"][i]))) / F.lit(float(meta["scaler_scale"][i]))).alias(f)
+         for i, f in enumerate(meta["features"])]
     return rows.select("reading_id", *z)
 
 

@@ -131,6 +131,20 @@ def load_bundle(detectors: DataFrame, nodes: DataFrame, model_id: int) -> Forest
     return forest
 
 
+def load_metadata(spark: SparkSession, tables_dir: str, model_id: int) -> dict:
+    """A detector's metadata row (features, scaler, settings) without its
+    forest, for jobs that only prepare or scale features."""
+    rows = read_table(spark, tables_dir, "detectors").filter(F.col("model_id") == model_id).limit(1).collect()
+    if not rows:
+        raise InvalidBundle(f"no detector {model_id}")
+    meta = rows[0].asDict()
+    k = len(meta["features"] or [])
+    if len(meta["scaler_mean"] or []) != k or len(meta["scaler_scale"] or []) != k \
+            or not all(v > 0 for v in meta["scaler_scale"]):
+        raise InvalidBundle(f"detector {model_id}: scaler incomplete or not positive")
+    return meta
+
+
 def load_detector(spark: SparkSession, tables_dir: str, model_id: int) -> Forest:
     """Load and check a stored detector from the ``detectors`` and
     ``detector_nodes`` tables of a fleet store."""
