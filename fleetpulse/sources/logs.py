@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.headers import (BOM, EXACT_ALIASES, VENDOR_COLUMNS, VENDOR_RENAME,
-                                          exact_target, header_delimiter, strip_bom)
+from fleetpulse.functions.headers import (BOM, EXACT_ALIASES, VENDOR_COLUMNS, VENDOR_RENAME, header_delimiter,
+                                          strip_bom)
 from fleetpulse.functions.signals import PANEL_SIGNALS, clamp_profile, clean_label
 from fleetpulse.functions.time import parse_logged_time
 
