@@ -252,3 +252,60 @@ def fill_forward_backward(df: DataFrame, cols: list[str], key: str = "file_name"
     whole = _order(key, list(order)).rowsBetween(UNBOUNDED, Window.unboundedFollowing)
     return df.withColumns({c: F.coalesce(F.last(c, True).over(run), F.first(c, True).over(whole))
                            for c in cols})
+
+
+# ---------------------------------------------------------------- very long sources
+
+def row_positions(df: DataFrame, key: str, order: list[str], block_rows: int) -> DataFrame:
+    """0-based position ``_rank`` of each row within its source, computed
+    without putting a source in one task.
+
+    Rows are cut into blocks by the first (numeric) order column; a per-block
+    count and a prefix sum over the blocks (one row per block) give each
+    block's offset, and rows are numbered inside their block.
+    """
+    lead = order[0]
+    d = df.withColumn("_lb", F.floor(F.col(lead) / F.lit(block_rows)).cast("long"))
+    counts = d.groupBy(key, "_lb").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(key).orderBy("_lb").rowsBetween(UNBOUNDED, -1)
+    offsets = counts.select(key, "_lb", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(key, "_lb").orderBy(*order)) - 1
+    return d.join(offsets, [key, "_lb"]).withColumn("_rank", (F.col("_off") + local).cast("long")) \
+        .drop("_lb", "_off")
+
+
+def blocked_rolling_features(df: DataFrame, signals: list[str], window: int = 30, key: str = "file_name",
+                             order: list[str] = ("line_no", "reading_id"), keep: list[str] | None = None,
+                             block_rows: int = 1 << 20) -> DataFrame:
+    """:func:`rolling_features` for sources too long for one task.
+
+    Rows are windowed per (source, block of ``block_rows`` positions); the
+    last ``window - 1`` rows of each block are also sent to the next block as
+    context, so every frame is complete and the result is exactly that of the
+    per-source window.
+    """
+    if block_rows < window - 1:
+        raise ValueError("block_rows must be at least window - 1")
+    pos = row_positions(df, key, list(order), block_rows)
+    own = F.floor(F.col("_rank") / F.lit(block_rows)).cast("long")
+    tail = (F.col("_rank") % F.lit(block_rows)) >= F.lit(block_rows - (window - 1))
+    pos = pos.withColumn("_own", own).withColumn(
+        "_rb", F.explode(F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))))
+    w = Window.partitionBy(key, "_rb").orderBy("_rank").rowsBetween(-(window - 1), 0)
+    cols: dict[str, Column] = {"_n": F.count(F.lit(1)).over(w)}
+    full = (F.col("_n") == window) & (F.col("_rb") == F.col("_own"))
+    for s in signals:
+        cols[f"{s}_mean"] = F.avg(s).over(w)
+        cols[f"{s}_std"] = F.stddev_samp(s).over(w)
+        cols[f"_c_{s}"] = F.count(s).over(w)
+        full = full & (F.col(f"_c_{s}") == window)
+    out = pos.withColumns(cols).filter(full)
+    feats = [c for s in signals for c in (f"{s}_mean", f"{s}_std")]
+    keep = list(keep) if keep is not None else [c for c in df.columns]
+    return out.select(*keep, *feats)
+
+
+def largest_source(df: DataFrame, key: str) -> int:
+    """Rows of the largest source (one small aggregate over the key column)."""
+    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
+    return int(row[0] or 0)

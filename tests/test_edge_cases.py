@@ -162,3 +162,17 @@ def test_vendor_headers_resolve_by_pattern(spark):
     df = spark.createDataFrame([(n,) for n in names], "h string")
     got = [r[0] for r in df.select(pattern_target(clean_header_field(F.col("h")))).collect()]
     assert got == ["rpm", "speed", "coolant_temp", "tps"]
+
+
+def test_blocked_rolling_equals_per_file_windows(spark, data_root):
+    import os
+
+    from fleetpulse.plans.detection import rolling_feature_rows
+    tables = os.path.join(data_root, "sf0.001")
+    whole = rolling_feature_rows(spark, tables, block_rows=0).toPandas().sort_values("reading_id")
+    for block in (29, 64, 1000):
+        blocked = rolling_feature_rows(spark, tables, block_rows=block).toPandas().sort_values("reading_id")
+        assert len(blocked) == len(whole) > 0
+        assert (blocked.reading_id.to_numpy() == whole.reading_id.to_numpy()).all()
+        for c in whole.columns[3:]:
+            assert abs(blocked[c].to_numpy() - whole[c].to_numpy()).max() < 1e-9, c
