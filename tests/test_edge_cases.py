@@ -176,3 +176,16 @@ def test_blocked_rolling_equals_per_file_windows(spark, data_root):
         assert (blocked.reading_id.to_numpy() == whole.reading_id.to_numpy()).all()
         for c in whole.columns[3:]:
             assert abs(blocked[c].to_numpy() - whole[c].to_numpy()).max() < 1e-9, c
+
+
+def test_blocked_fuse_equals_per_file_windows(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from fleetpulse.plans.series import fuse_frames
+    tables = os.path.join(data_root, "odd")
+    whole = fuse_frames(spark, tables, block_rows=0).toPandas().sort_values("reading_id").reset_index(drop=True)
+    for block in (7, 500):
+        blocked = fuse_frames(spark, tables, block_rows=block).toPandas().sort_values("reading_id")
+        pd.testing.assert_frame_equal(blocked.reset_index(drop=True), whole)
