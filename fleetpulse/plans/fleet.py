@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import (PANEL_SIGNALS, POINTWISE_SIGNALS, ROLLING_SIGNALS,
-                                          clamp_profile)
+                                          clamp_profile, clean_signal)
 from fleetpulse.functions.time import seconds_between
 from fleetpulse.operators.quantiles import exact_median, grouped_exact_quantile
 from fleetpulse.sources.tables import clean_readings, file_order, read_table
@@ -60,7 +60,9 @@ def standard_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "readings").join(files, "file_name", "left_semi")
     from fleetpulse.sources.tables import clean_columns, readings_in_file_order
     df = clean_columns(readings_in_file_order(raw))
-    p99 = grouped_exact_quantile(df, ["file_name"], "speed_kmh", 0.99).select(
+    speeds = raw.select("reading_id", "file_name", clean_signal("speed_kmh").alias("speed_kmh")) \
+        .dropDuplicates(["reading_id"])
+    p99 = grouped_exact_quantile(speeds, ["file_name"], "speed_kmh", 0.99).select(
         "file_name", (F.col("quantile") > SPEED_LIMIT).alias("_rescale"))
     df = df.join(p99, "file_name", "left")
     df = df.withColumn("speed_kmh", F.when(F.coalesce("_rescale", F.lit(False)), F.col("speed_kmh") * SPEED_FACTOR)
