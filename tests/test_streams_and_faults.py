@@ -82,3 +82,16 @@ def test_classifier_beats_the_majority_share(spark):
     assert ((pred.confidence > 0) & (pred.confidence <= 1)).all()
     rep = C.classification_report(spark.createDataFrame(pred[["label", "predicted"]])).toPandas()
     assert abs(rep.set_index("class_name").loc["accuracy", "precision"] - acc) < 1e-12
+
+
+def test_frame_and_scored_logs_are_written(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="fleetpulse-logs-")
+    J.start_frame_log(spark, src, f"{work}/frames", f"{work}/ck1").awaitTermination()
+    frames = spark.read.option("header", True).csv(f"{work}/frames")
+    assert frames.columns[0] == "timestamp" and frames.columns[-1] == "status"
+    assert frames.count() == spark.read.parquet(f"{src}/readings.parquet").select("reading_id").distinct().count()
+    J.start_serial_log(spark, src, f"{work}/scored", f"{work}/ck2").awaitTermination()
+    scored = spark.read.option("header", True).csv(f"{work}/scored")
+    assert scored.columns[0] == "timestamp" and scored.columns[-2:] == ["status", "score"]
+    assert scored.count() == capture.decode_serial_lines(spark, src).count()
