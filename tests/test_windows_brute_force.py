@@ -68,3 +68,24 @@ def test_window_features_match_dense_pandas(spark, data_root):
         np.testing.assert_allclose(got[c].to_numpy(dtype=float), want[c].to_numpy(dtype=float),
                                    rtol=1e-9, atol=1e-9, equal_nan=True, err_msg=c)
     assert (got.window_id.to_numpy() == want.window_id.to_numpy()).all()
+
+
+def test_window_labels_match_dense_majority(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    grid = series.resample_grid(spark, tables).toPandas()
+    feats = series.window_features(spark, tables).select("file_name", "window_id").toPandas()
+    want = {}
+    for f, g in grid.groupby("file_name"):
+        labs = dict(zip(g.pos.astype(int), g.label))
+        for k in feats[feats.file_name == f].window_id:
+            seen = [labs.get(p) for p in range(10 * k, 10 * k + 30)]
+            seen = [x for x in seen if isinstance(x, str)]
+            if seen:
+                counts = pd.Series(seen).value_counts()
+                top = sorted(counts[counts == counts.max()].index)[0]
+            else:
+                top = None
+            want[(f, int(k))] = (top, len(seen))
+    got = {(r.file_name, r.window_id): (r.label, r.n_labelled)
+           for r in series.window_majority_label(spark, tables).collect()}
+    assert got == want and len(got) > 0
