@@ -26,6 +26,8 @@ from fleetpulse.session import materialize
 
 #: Keys that one task groups, and documents that one task compares with each other.
 KEYS_PER_TASK, DOCS_PER_TASK = 2_000_000, 1_500
+#: Texts of the sample that tells common shingles, how many of them must have one, and most shingles kept.
+SAMPLE_DOCS, SAMPLE_TIMES, MOST_COMMON = 10_000, 4, 500_000
 #: Buckets of a signature, and sets below a leaf of the tree.
 SIGNATURE, LEAF = 512, 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -84,20 +86,31 @@ class SizeClasses:
         return (differ + 4 + differ // 16 if differ else 1), differ
 
 
-def segment_keys(found: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Keys of which any linked set has at least one in common."""
+def segment_keys(found: np.ndarray, classes: SizeClasses, common: np.ndarray) -> np.ndarray:
+    """Keys of which any linked set has at least one in common.
+
+    Segments that are alike stay so without `common` shingles, and then two texts
+    that only share a passage with many others rarely have a key in common. If so
+    many segments are empty that all those alike could be, the whole set is dealt
+    as well, and at last the empty segments themselves.
+    """
     keys = []
     own = classes.of(len(found))
+    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+    rare = found[common[at] != found] if len(common) else found
     for size_class in (own, own + 1):
         segments, differ = classes.segments(size_class)
-        at = ((found >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        firsts = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        place = at[firsts]
-        content = np.add.reduceat(mixed(found), firsts)
-        if segments - len(firsts) >= segments - differ:  # all segments alike could be empty ones
-            empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), place)
-            place, content = np.concatenate([place, empty]), np.concatenate([content, np.zeros_like(empty)])
-        keys.append(mixed(content + ODD * (place * np.uint64(4096) + np.uint64(size_class + 1))))
+        for kind, chosen in enumerate((rare, found)):
+            at = ((chosen >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+            firsts = np.flatnonzero(np.concatenate((np.ones(min(len(at), 1), bool), at[1:] != at[:-1])))
+            place, content = at[firsts], np.add.reduceat(mixed(chosen), firsts) if len(firsts) else firsts.astype(np.uint64)
+            enough = len(firsts) > differ
+            if kind and not enough:
+                empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), place)
+                place, content = np.concatenate([place, empty]), np.concatenate([content, np.zeros_like(empty)])
+            keys.append(mixed(content + ODD * (place * np.uint64(8192) + np.uint64(2 * size_class + kind + 1))))
+            if enough:
+                break
     return np.concatenate(keys)
 
 
@@ -112,7 +125,25 @@ def linked_to_first(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return pairs[:, 0], pairs[:, 1], firsts
 
 
-def candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataFrame:
+def common_shingles(docs: DataFrame, n: int, rows: int) -> np.ndarray:
+    """Sorted hashes of shingles that occur in several texts of a bounded sample.
+
+    They only save work: results are the same with any choice.
+    """
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            yield pa.RecordBatch.from_pydict({"shingles": pa.array([s.view(np.int64) for s in shingle_sets(batch["text"], n)],
+                                                                   pa.list_(pa.int64()))})
+
+    sample = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(n)), F.lit(1 + rows // SAMPLE_DOCS)) == 0)
+    found = (sample.select("text").mapInArrow(shingled, "shingles array<long>").select(F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.count("*").alias("times")).filter(F.col("times") >= SAMPLE_TIMES)
+             .orderBy(F.desc("times"), "shingle").limit(MOST_COMMON).select("shingle").toPandas())
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def candidate_links(docs: DataFrame, n: int, percent: int, tasks: int, common: np.ndarray) -> DataFrame:
     """(a, b): documents that share a segment, as links to one of them.
 
     Workers link what they hold themselves and pass each key on once, so that a key
@@ -124,7 +155,7 @@ def candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataFr
         for batch in portions(batches):
             doc_ids, keys = batch["doc_id"].to_numpy(zero_copy_only=False), []
             for found in shingle_sets(batch["text"], n):
-                keys.append(segment_keys(found, classes) if len(found) else found)
+                keys.append(segment_keys(found, classes, common) if len(found) else found)
             ids = np.repeat(doc_ids, [len(k) for k in keys])
             keys = np.concatenate(keys)
             if not len(keys):
@@ -142,7 +173,8 @@ def candidate_links(docs: DataFrame, n: int, percent: int, tasks: int) -> DataFr
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         parts = {c: np.frombuffer(b"".join(rows[c]), "<u8" if c == "keys" else "<i8") for c in ("keys", "ids", "a", "b")}
         a, b, _ = linked_to_first(parts["keys"], parts["ids"])
-        return pd.DataFrame({"a": np.concatenate([a, parts["a"]]), "b": np.concatenate([b, parts["b"]])})
+        pairs = np.unique(np.stack([np.concatenate([a, parts["a"]]), np.concatenate([b, parts["b"]])], 1), axis=0)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     dealt_out = docs.mapInArrow(dealt, "task long, keys binary, ids binary, a binary, b binary")
     return dealt_out.groupBy("task").applyInPandas(linked, "a long, b long")
@@ -271,10 +303,11 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                                              ["doc_id", "n_shingles", "content"])
 
     found = materialize(docs.mapInArrow(described, "doc_id long, n_shingles long, content long"))
-    total = found.agg(F.sum("n_shingles")).first()[0] or 0
+    total, rows = found.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = docs.filter("doc_id is not null")
-    clusters = components(candidate_links(named, n, percent, max(least, total // KEYS_PER_TASK)))
+    clusters = components(candidate_links(named, n, percent, max(least, total // KEYS_PER_TASK),
+                                          common_shingles(named, n, rows)))
     # of documents with the same set, one is compared for all
     members = (found.join(clusters.withColumnRenamed("id", "doc_id"), "doc_id")
                .withColumnRenamed("component", "cluster"))
