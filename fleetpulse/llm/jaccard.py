@@ -24,8 +24,8 @@ from fleetpulse.llm.components import components
 from fleetpulse.llm.words import portions, split_words
 from fleetpulse.session import materialize
 
-#: Keys that one task groups, and documents that one task compares with each other.
-KEYS_PER_TASK, DOCS_PER_TASK = 2_000_000, 1_500
+#: Shingles whose keys one task groups (about 50 MB), and documents that one task compares with each other.
+SHINGLES_PER_TASK, DOCS_PER_TASK = 6_000_000, 1_500
 #: Texts of the sample that tells common shingles, how many of them must have one, and most shingles kept.
 SAMPLE_DOCS, SAMPLE_TIMES, MOST_COMMON = 10_000, 4, 500_000
 #: Buckets of a signature, and sets below a leaf of the tree.
@@ -306,7 +306,7 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     total, rows = found.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = docs.filter("doc_id is not null")
-    clusters = components(candidate_links(named, n, percent, max(least, total // KEYS_PER_TASK),
+    clusters = components(candidate_links(named, n, percent, max(least, total // SHINGLES_PER_TASK),
                                           common_shingles(named, n, rows)))
     # of documents with the same set, one is compared for all
     members = (found.join(clusters.withColumnRenamed("id", "doc_id"), "doc_id")
