@@ -3,7 +3,7 @@
 The probability of a word is that of its class given the words before it, times that of
 the word within its class. Frequent words are classes of their own; the others are
 classed by their ending. Classes are predicted by a softmax over hashed features: the
-words one, two and three places back and the pair before. Words within a class follow
+words one and two places back and the pair of them. Words within a class follow
 their counts, of which a share is set aside for words not seen in training.
 
 Counts cover all training texts. Texts are dealt into blocks; a block sends its
@@ -23,16 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.words import split_words
+from fleetpulse.llm.words import portions, split_words
 from fleetpulse.session import scratch_path
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 #: Classes of one frequent word each, and classes by word ending.
-HEAD, TAIL = 24, 24
+HEAD, TAIL = 16, 16
 CLASSES = HEAD + TAIL
 #: Rows of the weight table for each of the features; the last row is the bias.
-SLOTS, FEATURES = 4096, 4
-ROUNDS, BATCH, RATE = 2, 20_000, 0.25
+SLOTS, FEATURES = 4096, 3
+ROUNDS, BATCH, RATE = 2, 2_048, 0.1
+#: Bytes of hashed words, two a token, that a worker looks at together.
+WORD_BYTES = 1_000_000
 END = np.uint64(0x5E17D0C5)
 
 
@@ -190,19 +192,21 @@ def sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 2
     starts = np.cumsum(sizes) - sizes
     place = np.arange(len(words)) - np.repeat(starts, sizes)
-    back = [np.where(place >= k, np.roll(words, k), 70_000) for k in (1, 2, 3)]
+    one, two = (np.where(place >= k, np.roll(words, k), 70_000) for k in (1, 2))
     rows = [(value * prime >> 7) % SLOTS + k * SLOTS for k, (value, prime) in enumerate(
-        zip((*back, back[0] * 70_001 + back[1]), (40_503, 52_711, 61_211, 48_271)))]
-    return np.frombuffer(b"".join(batch["classes"].to_pylist()), np.uint8), np.stack(rows, 1), starts
+        ((one, 40_503), (two, 52_711), (one * 70_001 + two, 48_271)))]
+    return np.frombuffer(b"".join(batch["classes"].to_pylist()), np.uint8), np.stack(rows, 1).astype(np.uint16), starts
 
 
-def class_logs(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Logarithms of the classes' probabilities after each context."""
+def class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probabilities of the classes after each context."""
     scores = weights[rows[:, 0]] + weights[-1]
     for k in range(1, FEATURES):
         scores += weights[rows[:, k]]
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
 
 
 def train(documents: DataFrame) -> np.ndarray:
@@ -215,11 +219,11 @@ def train(documents: DataFrame) -> np.ndarray:
 
         def steps(batches: Iterator[pa.RecordBatch], given: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
             own, past, times = given.copy(), np.full(len(given), 1e-3, np.float32), np.zeros(len(given), np.float32)
-            for batch in batches:
+            for batch in portions(batches, "words", WORD_BYTES):
                 classes, features, _ = sequences(batch)
                 for start in range(0, len(classes), BATCH):
                     rows, right = features[start: start + BATCH], classes[start: start + BATCH]
-                    pull = np.exp(class_logs(own, rows))
+                    pull = class_shares(own, rows)
                     pull[np.arange(len(right)), right] -= 1
                     flat = rows.ravel()
                     order = np.argsort(flat, kind="stable")
@@ -272,11 +276,12 @@ def score(docs: DataFrame) -> DataFrame:
     weights = spark.sparkContext.broadcast(train(documents))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches, "words", WORD_BYTES):
             classes, features, starts = sequences(batch)
-            logs = np.concatenate([class_logs(weights.value, features[i: i + BATCH])[np.arange(len(classes[i: i + BATCH])), classes[i: i + BATCH]]
-                                   for i in range(0, len(classes), BATCH)]) if len(classes) else np.array([])
-            total = np.add.reduceat(logs.astype(float), starts) / np.log(10) + batch["inside"].to_numpy() if len(starts) else logs
+            shares = np.concatenate([
+                np.take_along_axis(class_shares(weights.value, features[i: i + BATCH]), classes[i: i + BATCH, None].astype(int), 1)[:, 0]
+                for i in range(0, len(classes), BATCH)])
+            total = np.add.reduceat(np.log10(np.maximum(shares, 1e-30), dtype=float), starts) + batch["inside"].to_numpy()
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), pa.array(total, pa.float64())], [*kept, "score"])
 
     kept = ["doc_id", "held_out", "n_tokens", "n_known", "base_score"]

@@ -22,14 +22,14 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches in pieces of bounded rows and characters; a longer text stays whole."""
+def portions(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = CHARS) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of bounded rows and bytes of `text`; a longer one stays whole."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            end = min(start + ROWS, max(start + 1, int(np.searchsorted(sizes, before + CHARS, "right"))))
+            end = min(start + ROWS, max(start + 1, int(np.searchsorted(sizes, before + most, "right"))))
             yield batch.slice(start, end - start)
             start = end
 
