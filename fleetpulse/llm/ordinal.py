@@ -59,7 +59,7 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
     sizes = np.diff(words.starts)
     rows = np.repeat(np.arange(len(texts)), sizes)
     lower = np.fromiter((zlib.crc32(w.lower().encode()) for w in words.different), np.int64, len(words.different))
-    style = np.fromiter(((ord(w[-1]) % (STYLES // 2 - 1)) * 2 + w.isupper() for w in words.different), np.int64,
+    style = np.fromiter(((ord(w[-1:] or " ") % (STYLES // 2 - 1)) * 2 + w.isupper() for w in words.different), np.int64,
                         len(words.different))
     again = np.flatnonzero((words.codes[1:] == words.codes[:-1]) & (rows[1:] == rows[:-1])) + 1
     parts = [(rows, (lower % (BUCKETS - STYLES) + STYLES)[words.codes]), (rows, style[words.codes]),
