@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,3})?)$"
 _EPOCH = r"^[0-9]+$"
+_LAST_SECOND = 253_402_300_799  # of the year 9999
 
 
 def parse_logged_time(c: Column | str) -> Column:
@@ -14,7 +15,8 @@ def parse_logged_time(c: Column | str) -> Column:
 
     ``yyyy-MM-dd HH:mm:ss`` with an optional ``.`` and 1-3 fraction digits is
     read as UTC whatever the session zone; a string of ASCII digits is epoch
-    seconds; anything else (empty, ``ERR``, impossible dates, null) is null.
+    seconds; anything else (empty, ``ERR``, impossible dates, numbers beyond the
+    year 9999, null) is null.
     """
     c = F.col(c) if isinstance(c, str) else c
     t = F.trim(c)
@@ -26,12 +28,18 @@ def parse_logged_time(c: Column | str) -> Column:
         part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
         part(4).try_cast("int"), part(5).try_cast("int"),
         part(6).try_cast("decimal(16,6)"), F.lit("UTC"))
-    epoch = F.timestamp_seconds(t.try_cast("bigint"))
+    seconds = t.try_cast("bigint")
+    epoch = F.when(seconds <= _LAST_SECOND, F.timestamp_seconds(F.least(seconds, F.lit(_LAST_SECOND))))
     return (F.when(t.rlike(_CLOCK), clock)
             .when(t.rlike(_EPOCH), epoch)
             .otherwise(F.lit(None).cast("timestamp")))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The day of an instant in UTC, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86_400).cast("int"))
+
+
 def epoch_millis(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return F.unix_millis(c)

@@ -15,32 +15,17 @@ from fleetpulse.sources.tables import clean_readings
 ROLLING_MODEL, POINTWISE_MODEL, WINDOW_MODEL = 1001, 1002, 1003
 
 
-# Files longer than this are windowed in position blocks instead of one task each.
-LONG_SOURCE_ROWS = 4_000_000
-BLOCK_ROWS = 1 << 20
+# Files are windowed in blocks of so many rows, so that none has to fit one task.
+BLOCK_ROWS = 1 << 18
 
 
 def rolling_feature_rows(spark: SparkSession, tables_dir: str, signals: list[str] = ROLLING_SIGNALS,
                          window: int = 30, keep: list[str] | None = None,
-                         block_rows: int | None = None) -> DataFrame:
-    """Full-window rolling features of distinct readings in file order.
-
-    Ordinary files are windowed whole (deduplication and windows share one
-    shuffle). When the largest file exceeds :data:`LONG_SOURCE_ROWS`, or
-    ``block_rows`` is given, files are windowed in position blocks so no file
-    has to fit one task; both give the same rows.
-    """
+                         block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Full-window rolling features of distinct readings in file order."""
     keep = keep or ["reading_id", "file_name", "line_no"]
-    if block_rows is None:
-        from fleetpulse.sources.tables import read_table
-        if FT.largest_source(read_table(spark, tables_dir, "readings").select("file_name"), "file_name") \
-                > LONG_SOURCE_ROWS:
-            block_rows = BLOCK_ROWS
-    if block_rows:
-        df = clean_readings(spark, tables_dir, ordered=False)
-        return FT.blocked_rolling_features(df, signals, window, keep=keep, block_rows=block_rows)
-    df = clean_readings(spark, tables_dir, ordered=True)
-    return FT.rolling_features(df, signals, window, keep=keep)
+    df = clean_readings(spark, tables_dir, ordered=False)
+    return FT.blocked_rolling_features(df, signals, window, keep=keep, block_rows=block_rows)
 
 
 def rolling_features(spark: SparkSession, tables_dir: str) -> DataFrame:

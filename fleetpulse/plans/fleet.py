@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import (PANEL_SIGNALS, POINTWISE_SIGNALS, ROLLING_SIGNALS,
                                           clamp_profile, clean_signal)
-from fleetpulse.functions.time import seconds_between
+from fleetpulse.functions.time import seconds_between, utc_date
 from fleetpulse.operators.quantiles import exact_median, grouped_exact_quantile
 from fleetpulse.sources.tables import clean_readings, file_order, read_table
 
@@ -91,9 +91,9 @@ def write_trip_logs(spark: SparkSession, tables_dir: str, out_path: str) -> Data
     out = standard_telemetry(spark, tables_dir)
     out.write.mode("overwrite").partitionBy("vehicle_id").parquet(out_path)
     written = spark.read.parquet(out_path)
-    empty = [r[0] for r in files_without_rows(spark, tables_dir, written).limit(1000).collect()]
+    empty = files_without_rows(spark, tables_dir, written).count()
     if empty:
-        log.warning("%d+ trip files have no usable rows, e.g. %s", len(empty), empty[:10])
+        log.warning("%d trip files have no usable rows; files_without_rows lists them", empty)
     return written
 
 
@@ -150,7 +150,7 @@ def daily_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and day, how many readings broke each base rule."""
     df = clean_readings(spark, tables_dir).filter(F.col("ts").isNotNull())
     rules = R.base_rules()
-    g = df.groupBy("vehicle_id", F.to_date("ts").alias("day")).agg(
+    g = df.groupBy("vehicle_id", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         *[F.count(F.when(cond, 1)).alias(code) for code, cond in rules])
     stacked = F.explode(F.array(*[F.struct(F.lit(code).alias("code"), F.col(code).alias("n_fired"))
@@ -250,7 +250,7 @@ def fleet_daily_signal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and day: readings and mean/min/max of rpm, speed and coolant."""
     df = clean_readings(spark, tables_dir).filter(F.col("ts").isNotNull())
     sig = ["rpm", "speed_kmh", "coolant_c"]
-    df = df.select("vehicle_id", F.to_date("ts").alias("day"), *[clamp_profile("ingest", s).alias(s) for s in sig])
+    df = df.select("vehicle_id", utc_date("ts").alias("day"), *[clamp_profile("ingest", s).alias(s) for s in sig])
     aggs = [F.count(F.lit(1)).alias("n_readings")]
     for s in sig:
         aggs += [F.avg(s).alias(f"{s}_mean"), F.min(s).alias(f"{s}_min"), F.max(s).alias(f"{s}_max")]

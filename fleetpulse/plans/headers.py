@@ -52,8 +52,9 @@ def select_vendor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = vendor_files(spark, tables_dir)
     if out.limit(1).count() == 0:
         raise ValueError("no uploaded file has the vendor signature column")
-    for r in out.filter(F.size("missing") > 0).limit(1000).collect():
-        log.warning("vendor file %s lacks %s", r["file_name"], list(r["missing"]))
+    lacking = out.filter(F.size("missing") > 0).count()
+    if lacking:
+        log.warning("%d vendor files lack columns; see their column missing", lacking)
     return out
 
 

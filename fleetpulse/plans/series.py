@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.signals import PANEL_SIGNALS, ROLLING_SIGNALS
 from fleetpulse.operators import features as FT
+from fleetpulse.operators.decode import carry_forward
+from fleetpulse.plans.detection import BLOCK_ROWS
 from fleetpulse.session import materialize
 from fleetpulse.sources.tables import clean_readings
 
@@ -20,25 +22,13 @@ def order_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.order_by_time(df).select("reading_id", "file_name", "seq", "ts", "line_no")
 
 
-def fuse_frames(spark: SparkSession, tables_dir: str, block_rows: int | None = None) -> DataFrame:
+def fuse_frames(spark: SparkSession, tables_dir: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each signal carries its last known value forward within its file.
 
-    Very long files (see :func:`fleetpulse.plans.detection.rolling_feature_rows`)
-    use a blocked prefix scan with the same result."""
-    from fleetpulse.operators.decode import carry_forward
-    from fleetpulse.plans.detection import BLOCK_ROWS, LONG_SOURCE_ROWS
-    from fleetpulse.sources.tables import read_table
-    out_cols = ["reading_id", "file_name", "line_no", "ts", *PANEL_SIGNALS]
-    if block_rows is None and FT.largest_source(
-            read_table(spark, tables_dir, "readings").select("file_name"), "file_name") > LONG_SOURCE_ROWS:
-        block_rows = BLOCK_ROWS
-    if block_rows:
-        df = clean_readings(spark, tables_dir)
-        fused = carry_forward(df, "file_name", ["line_no", "reading_id"], {s: F.col(s) for s in PANEL_SIGNALS},
-                              block_rows)
-        return fused.select(*out_cols)
-    df = clean_readings(spark, tables_dir, ordered=True)
-    return FT.fuse_frames(df, PANEL_SIGNALS).select(*out_cols)
+    Files are scanned in blocks, so that none has to fit one task."""
+    fused = carry_forward(clean_readings(spark, tables_dir), "file_name", ["line_no", "reading_id"],
+                          {s: F.col(s) for s in PANEL_SIGNALS}, block_rows)
+    return fused.select("reading_id", "file_name", "line_no", "ts", *PANEL_SIGNALS)
 
 
 def freshness_rows(spark: SparkSession, tables_dir: str, stale_sec: float = 2.0,

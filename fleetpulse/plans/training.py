@@ -71,7 +71,8 @@ def build_pointwise_training_set(spark: SparkSession, tables_dir: str) -> DataFr
 def train_pointwise_detector(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
     """Train the pointwise detector on vendor files; report the anomaly share."""
     rows = build_pointwise_training_set(spark, tables_dir)
-    feats = [s for s in POINTWISE_SIGNALS]
+    filled = rows.agg(*[F.count(s).alias(s) for s in POINTWISE_SIGNALS]).first()
+    feats = [s for s in POINTWISE_SIGNALS if filled[s]]
     forest, nodes, scored = train_forest(rows, feats, ["reading_id"], 1002, "pointwise", 200, 256, 0.02, 42)
     _store(spark, forest, nodes, bundle_path, "pointwise")
     share = report_share(scored, "pointwise detector")

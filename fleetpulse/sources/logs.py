@@ -10,6 +10,7 @@ after the scan from the block offset and the row id.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,18 +62,24 @@ def _scan(spark: SparkSession, paths: list[str], delim: str, encoding: str) -> D
 
 def harmonize_exact(df: DataFrame, aliases: dict[str, list[str]] = EXACT_ALIASES,
                     keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Rename columns to the panel scheme by trimmed, case-blind alias; on a
-    clash the first column wins; other columns pass through."""
-    names, taken = [], set()
-    for c in df.columns:
-        key = c.strip().lower()
-        target = next((t for t, al in aliases.items() if key in al), None)
-        if c in keep or target is None or target in taken:
-            names.append(c)
-        else:
-            names.append(target)
-            taken.add(target)
-    return df.toDF(*names)
+    """Rename columns to the panel scheme by trimmed, case-blind alias.
+
+    Of several columns for one target the one with the earliest alias serves it;
+    other columns pass through, with their position added to a name that is taken."""
+    keys = [c.strip().lower() for c in df.columns]
+    serves = {}
+    for target, names in aliases.items():
+        found = [(names.index(key), i) for i, key in enumerate(keys) if key in names and df.columns[i] not in keep]
+        if found:
+            serves[min(found)[1]] = target
+    taken = {*keep, *serves.values()}
+    renamed = []
+    for i, c in enumerate(df.columns):
+        name = serves.get(i, c)
+        if i not in serves and c not in keep and keys[i] in taken:
+            name = f"{c.strip()}_{i}"
+        renamed.append(name)
+    return df.toDF(*renamed)
 
 
 def coerce_types(df: DataFrame) -> DataFrame:
@@ -145,6 +152,11 @@ def read_log_dir(spark: SparkSession, folder: str, exts: tuple[str, ...] = (".cs
     return read_logs(spark, list_files(spark, folder, exts), encoding)
 
 
+def plain_degree(name: str) -> str:
+    """A column name with the degree sign that was encoded once or twice too often."""
+    return re.sub("[\u00c2\u00c3\u0082]+\u00b0", "\u00b0", name)
+
+
 def read_vendor_logs(spark: SparkSession, folder: str, signature: str = VENDOR_COLUMNS[0],
                      columns: list[str] = VENDOR_COLUMNS, rename: list[str] = VENDOR_RENAME) -> DataFrame:
     """Latin-1 vendor ``.csv`` files that carry the signature column, with the
@@ -156,15 +168,15 @@ def read_vendor_logs(spark: SparkSession, folder: str, signature: str = VENDOR_C
     rows = heads.collect()
     parts = []
     for r in sorted(rows, key=lambda r: r["path"]):
-        fields = [f.strip() for f in r["header"].split(r["delim"])]
-        if signature not in fields:
+        fields = [plain_degree(f.strip()) for f in r["header"].split(r["delim"])]
+        if plain_degree(signature) not in fields:
             continue
-        missing = [c for c in columns if c not in fields]
+        missing = [c for c in columns if plain_degree(c) not in fields]
         if missing:
             log.warning("%s lacks vendor columns %s", r["path"], missing)
         df = _scan(spark, [r["path"]], r["delim"], "ISO-8859-1")
-        df = df.toDF(*[c.strip() for c in df.columns])
-        mapping = {c: n for c, n in zip(columns, rename) if c in df.columns}
+        df = df.toDF(*[plain_degree(c.strip()) for c in df.columns])
+        mapping = {plain_degree(c): n for c, n in zip(columns, rename)}
         df = df.withColumnsRenamed(mapping)
         parts.append(df.select("file_name", "line_no", *[
             (F.col(n).try_cast("double") if n in df.columns else F.lit(None).cast("double")).alias(n)

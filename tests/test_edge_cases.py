@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules as R
 from fleetpulse.functions.headers import clean_header_field, pattern_target
-from fleetpulse.functions.signals import clamp
+from fleetpulse.functions.signals import PANEL_SIGNALS, ROLLING_SIGNALS, clamp
 from fleetpulse.operators import decode as D
 from fleetpulse.operators import features as FT
 from fleetpulse.plans.telemetry import sanitize
+from fleetpulse.sources.tables import clean_readings
 
 NULL = None
 
@@ -169,7 +170,8 @@ def test_blocked_rolling_equals_per_file_windows(spark, data_root):
 
     from fleetpulse.plans.detection import rolling_feature_rows
     tables = os.path.join(data_root, "sf0.001")
-    whole = rolling_feature_rows(spark, tables, block_rows=0).toPandas().sort_values("reading_id")
+    keep = ["reading_id", "file_name", "line_no"]
+    whole = FT.rolling_features(clean_readings(spark, tables, ordered=True), ROLLING_SIGNALS, 30, keep=keep).toPandas().sort_values("reading_id")
     for block in (29, 64, 1000):
         blocked = rolling_feature_rows(spark, tables, block_rows=block).toPandas().sort_values("reading_id")
         assert len(blocked) == len(whole) > 0
@@ -185,7 +187,8 @@ def test_blocked_fuse_equals_per_file_windows(spark, data_root):
 
     from fleetpulse.plans.series import fuse_frames
     tables = os.path.join(data_root, "odd")
-    whole = fuse_frames(spark, tables, block_rows=0).toPandas().sort_values("reading_id").reset_index(drop=True)
+    whole = FT.fuse_frames(clean_readings(spark, tables, ordered=True), PANEL_SIGNALS).select(
+        "reading_id", "file_name", "line_no", "ts", *PANEL_SIGNALS).toPandas().sort_values("reading_id").reset_index(drop=True)
     for block in (7, 500):
         blocked = fuse_frames(spark, tables, block_rows=block).toPandas().sort_values("reading_id")
         pd.testing.assert_frame_equal(blocked.reset_index(drop=True), whole)
