@@ -29,7 +29,7 @@ LONGEST_KEPT = 48
 class WordCodes(dict):
     """Word -> its ids as 32-bit bytes; emptied when it is full."""
 
-    def __init__(self, encode: Callable[[str], list[int]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[str], list[int]], limit: int = 400_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
