@@ -117,10 +117,15 @@ def segment_keys(found: np.ndarray, classes: SizeClasses, common: np.ndarray) ->
 def linked_to_first(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of an id and the first id with the same key, and where each key comes first."""
     order = np.argsort(keys, kind="stable")
-    new = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))[:len(keys)]
+    new = np.ones(len(keys), bool)
+    ranked = keys[order]
+    np.not_equal(ranked[1:], ranked[:-1], out=new[1:])
+    del ranked
     firsts = order[new]
-    first_of = firsts[np.cumsum(new) - 1]
-    pairs = np.stack([ids[order], ids[first_of]], 1)
+    again = np.flatnonzero(~new)
+    # of each repeat, the first place with its key
+    first_of = firsts[np.searchsorted(np.flatnonzero(new), again) - 1]
+    pairs = np.stack([ids[order[again]], ids[first_of]], 1)
     pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
     return pairs[:, 0], pairs[:, 1], firsts
 
