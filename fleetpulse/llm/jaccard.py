@@ -28,6 +28,8 @@ from fleetpulse.session import materialize
 SHINGLES_PER_TASK, DOCS_PER_TASK = 6_000_000, 1_500
 #: Texts of the sample that tells common shingles, how many of them must have one, and most shingles kept.
 SAMPLE_DOCS, SAMPLE_TIMES, MOST_COMMON = 10_000, 4, 500_000
+#: Slots of the table that tells which documents are surely not needed for comparing.
+SLOTS = 1 << 20
 #: Buckets of a signature, and sets below a leaf of the tree.
 SIGNATURE, LEAF = 512, 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -271,8 +273,14 @@ def verified_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int, tas
               .filter("blocks = 1 or own <> other")
               .select("doc_id", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
 
+    # texts that no group needs are left behind before the shuffle
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("slot")
+    needed = np.zeros(SLOTS, bool)
+    needed[chosen.select(slot).distinct().toPandas()["slot"].to_numpy(int)] = True
+
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
+            batch = batch.filter(pa.array(needed[batch["slot"].to_numpy()]))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], n)], pa.binary())],
                 ["doc_id", "shingles"])
@@ -285,8 +293,7 @@ def verified_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int, tas
             out.append((ids[ids != first], first[ids != first]))
         return pd.DataFrame({"a": np.concatenate([a for a, _ in out]), "b": np.concatenate([b for _, b in out])})
 
-    wanted = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-    return (wanted.mapInArrow(shingled, "doc_id long, shingles binary").join(placed, "doc_id")
+    return (docs.select("doc_id", "text", slot).mapInArrow(shingled, "doc_id long, shingles binary").join(placed, "doc_id")
             .withColumn("task", F.pmod("pair", F.lit(tasks))).groupBy("task").applyInPandas(linked, "a long, b long"))
 
 
