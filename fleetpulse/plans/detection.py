@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import ROLLING_SIGNALS
+from fleetpulse.functions.time import utc_date
 from fleetpulse.operators import features as FT
 from fleetpulse.operators.forest import score
 from fleetpulse.sources.bundles import load_detector
-from fleetpulse.sources.tables import clean_readings
+from fleetpulse.sources.tables import clean_readings, read_table
 
 ROLLING_MODEL, POINTWISE_MODEL, WINDOW_MODEL = 1001, 1002, 1003
 
@@ -57,6 +58,35 @@ def diagnose_trip_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
                          R.final_status(notes, F.col("status")).alias("status_final"))
 
 
+def detector_hits_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many labelled readings the rolling detector, the base rules and both together catch."""
+    forest = load_detector(spark, tables_dir, ROLLING_MODEL)
+    rows = rolling_feature_rows(spark, tables_dir, keep=["label", *ROLLING_SIGNALS]).filter("label is not null")
+    status = R.final_status(R.rule_notes(), F.col("status"))
+    return score(rows, forest).groupBy("label").agg(
+        F.count("*").alias("n_readings"), F.count_if(F.col("pred") == -1).alias("n_model"),
+        F.count_if(R.any_rule()).alias("n_rules"), F.count_if(status != R.NORMAL).alias("n_final"),
+        (F.count_if(status != R.NORMAL) / F.count("*")).alias("final_share"), F.avg("score").alias("mean_score"))
+
+
+def detector_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and feature, how far the rolling features lie from those the detector was trained on,
+    in units of the detector's scale."""
+    detector = read_table(spark, tables_dir, "detectors").filter(F.col("model_id") == ROLLING_MODEL).first()
+    rows = rolling_feature_rows(spark, tables_dir, keep=["ts"]).filter("ts is not null")
+    days = rows.groupBy(utc_date(F.col("ts")).alias("day")).agg(
+        F.count("*").alias("n_rows"),
+        *[F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("std")).alias(f) for f in detector.features])
+    drift = []
+    for feature, mean, scale in zip(detector.features, detector.scaler_mean, detector.scaler_scale):
+        day = F.col(feature)
+        drift.append(F.struct(F.lit(feature).alias("feature"), day["mean"].alias("day_mean"),
+                              ((day["mean"] - mean) / (scale or 1.0)).alias("shift"),
+                              (day["std"] / (scale or 1.0)).alias("spread")))
+    return days.select("day", "n_rows", F.inline(F.array(*drift))).select(
+        "day", "feature", "n_rows", "day_mean", "shift", "spread")
+
+
 # ---------------------------------------------------------------- pointwise
 
 def serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,7 +211,6 @@ def approx_anomaly_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_detector_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Structure checks of every stored detector's forest."""
     from fleetpulse.sources.bundles import validate_bundles
-    from fleetpulse.sources.tables import read_table
     return validate_bundles(read_table(spark, tables_dir, "detectors"),
                             read_table(spark, tables_dir, "detector_nodes"))
 

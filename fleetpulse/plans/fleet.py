@@ -11,7 +11,7 @@ from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import (PANEL_SIGNALS, POINTWISE_SIGNALS, ROLLING_SIGNALS,
                                           clamp_profile, clean_signal)
 from fleetpulse.functions.time import seconds_between, utc_date
-from fleetpulse.operators.quantiles import exact_median, grouped_exact_quantile
+from fleetpulse.operators.quantiles import exact_medians, grouped_exact_quantile
 from fleetpulse.sources.tables import clean_readings, file_order, read_table
 
 log = logging.getLogger(__name__)
@@ -105,10 +105,8 @@ def impute_signal_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = materialize(df)
     counts = df.agg(*[F.count(s).alias(f"v_{s}") for s in POINTWISE_SIGNALS],
                     F.count(F.lit(1)).alias("n")).first()
-    rows = []
-    for s in POINTWISE_SIGNALS:
-        med = exact_median(df, s) if counts[f"v_{s}"] else None
-        rows.append((s, med, int(counts[f"v_{s}"]), int(counts["n"] - counts[f"v_{s}"])))
+    rows = [(s, median, int(counts[f"v_{s}"]), int(counts["n"] - counts[f"v_{s}"]))
+            for s, median in exact_medians(df, POINTWISE_SIGNALS).items()]
     return spark.createDataFrame(rows, "signal string, median double, n_values bigint, n_filled bigint")
 
 

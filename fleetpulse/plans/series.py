@@ -3,6 +3,9 @@ warm rolling features and the 10 Hz window features."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,21 +94,32 @@ def interpolate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled_slots(spark, tables_dir).select("file_name", "pos", "slot_ts", *PANEL_SIGNALS)
 
 
-def wide_plans(spark: SparkSession) -> None:
-    """Window plans carry 54 feature columns through several projections and
-    filters; Catalyst's constraint propagation grows combinatorially on such
-    plans and can exhaust the driver heap, so it is turned off for them. It only
-    infers extra not-null filters, which these plans do not need."""
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+@contextmanager
+def wide_plans(spark: SparkSession) -> Iterator[None]:
+    """For plans with 54 feature columns, which must be computed inside the block.
 
+    Catalyst's constraint propagation grows combinatorially on such plans and can exhaust the driver
+    heap. It only infers extra not-null filters, so it is off inside the block and as before after it."""
+    name = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
-def windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hopping 3 s windows every 1 s with features and the majority label."""
-    wide_plans(spark)
+
+def hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
     slots = filled_slots(spark, tables_dir, keep_occupied=True)
     return FT.hopping_windows(slots, PANEL_SIGNALS, 3.0, 1.0, 10.0, label="label")
 
 
+def windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hopping 3 s windows every 1 s with features and the majority label, stored once."""
+    with wide_plans(spark):
+        return materialize(hopping(spark, tables_dir))
+
+
 def window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six statistics per signal over each hopping window of a file's grid."""
     return windows(spark, tables_dir).drop("label", "n_labelled")
@@ -118,9 +132,9 @@ def window_majority_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filled_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = windows(spark, tables_dir).drop("n_labelled")
     cols = FT.window_feature_names(PANEL_SIGNALS) + ["label"]
-    return FT.fill_forward_backward(w, cols)
+    with wide_plans(spark):
+        return materialize(FT.fill_forward_backward(hopping(spark, tables_dir).drop("n_labelled"), cols))
 
 
 def fill_window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +143,7 @@ def fill_window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled_windows(spark, tables_dir).select("file_name", "window_id", *cols, "label")
 
 
-def build_window_training_set(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
-    """Time-window training rows: filled window features and labels per file."""
+def build_window_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time-window training rows: filled window features and labels per file, stored once."""
     cols = FT.window_feature_names(PANEL_SIGNALS)
-    out = filled_windows(spark, tables_dir).select("file_name", "window_id", "t_start", "t_end", *cols, "label")
-    return materialize(out) if persist else out
+    return filled_windows(spark, tables_dir).select("file_name", "window_id", "t_start", "t_end", *cols, "label")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.signals import POINTWISE_SIGNALS, ROLLING_SIGNALS, clamp_profile, clean_signal
 from fleetpulse.operators import features as FT
-from fleetpulse.operators.quantiles import exact_median
+from fleetpulse.operators.quantiles import exact_medians
 from fleetpulse.operators.training import report_share, train_forest
 from fleetpulse.session import checkpoint_root, materialize, scratch_path
 from fleetpulse.sources.bundles import save_bundle
@@ -59,7 +59,7 @@ def build_pointwise_training_set(spark: SparkSession, tables_dir: str) -> DataFr
     df = clean_readings(spark, tables_dir).join(files, "file_name", "left_semi")
     df = materialize(df.select("reading_id", "file_name", "line_no",
                                *[clamp_profile("train", s).alias(s) for s in POINTWISE_SIGNALS]))
-    medians = {s: exact_median(df, s) for s in POINTWISE_SIGNALS}
+    medians = exact_medians(df, POINTWISE_SIGNALS)
     empty = [s for s, m in medians.items() if m is None]
     if empty:
         log.warning("signals dropped for having no values: %s", empty)
@@ -86,7 +86,7 @@ def train_window_detector(spark: SparkSession, tables_dir: str, bundle_path: str
     """Train the time-window detector on 3 s window features at 10 Hz."""
     from fleetpulse.functions.signals import PANEL_SIGNALS
     from fleetpulse.plans.series import build_window_training_set
-    rows = build_window_training_set(spark, tables_dir, persist=True)
+    rows = build_window_training_set(spark, tables_dir)
     feats = FT.window_feature_names(PANEL_SIGNALS)
     forest, nodes, scored = train_forest(rows, feats, ["file_name", "window_id"], 1003, "window",
                                          300, 256, 0.02, 42, window_sec=3.0, step_sec=1.0, resample_hz=10.0)
