@@ -11,6 +11,7 @@ is exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -264,10 +265,17 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def verified_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int, tasks: int) -> DataFrame:
-    """(a, b): links that connect all similar documents within each group of `chosen` (doc_id, cluster)."""
+    """(a, b): links that connect all similar documents within each group of `chosen` (doc_id, n_shingles, cluster)."""
+    # linked sets are in the same or the next class of sizes, so a large group is cut into two classes at a time
+    width = math.log(100 / percent) * 1.001 + 0.001
+    size_class = F.floor(F.log("n_shingles") / width)
+    large = chosen.groupBy("cluster").agg((F.count("*") > DOCS_PER_TASK).alias("large"))
+    parts = F.when(F.col("large"), F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    chosen = (chosen.join(large, "cluster").withColumn("part", F.explode(parts))
+              .select("doc_id", F.xxhash64("cluster", "part").alias("cluster")))
     sizes = chosen.groupBy("cluster").agg(F.ceil(F.count("*") / DOCS_PER_TASK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # a large group is compared block by block; each document goes with every block
+    # what is still large is compared block by block; each document goes with every block
     placed = (chosen.join(sizes, "cluster").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .filter("blocks = 1 or own <> other")
@@ -326,7 +334,7 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     alike = members.groupBy("cluster", "n_shingles", "content").agg(F.min("doc_id").alias("first"))
     copies = members.join(alike, ["cluster", "n_shingles", "content"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     several = alike.groupBy("cluster").agg(F.count("*").alias("n")).filter("n > 1").select("cluster")
-    chosen = materialize(alike.join(several, "cluster", "left_semi").select(F.col("first").alias("doc_id"), "cluster"))
+    chosen = materialize(alike.join(several, "cluster", "left_semi").select(F.col("first").alias("doc_id"), "n_shingles", "cluster"))
     links = verified_links(named, chosen, n, percent, least)
     classes = components(links.union(copies)).withColumnRenamed("id", "doc_id")
     return (found.join(classes, "doc_id", "left")

@@ -100,6 +100,22 @@ def test_linked_sets_share_a_key(size, seed, percent):
         assert np.intersect1d(jaccard.segment_keys(one, classes, common), jaccard.segment_keys(other, classes, common)).size
 
 
+def test_large_groups_are_compared_in_parts_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "DOCS_PER_TASK", 3)
+    words = sentence(5, 3).split() + [f"w{i}" for i in range(60)]
+    sizes = list(range(20, 61, 2))
+    texts = spark.createDataFrame([(i, " ".join(words[:size])) for i, size in enumerate(sizes)], "doc_id long, text string")
+    chosen = texts.select("doc_id", (jaccard.F.size(jaccard.F.split("text", " ")) - 2).cast("long").alias("n_shingles"),
+                          jaccard.F.lit(1).alias("cluster"))
+    links = jaccard.components(jaccard.verified_links(texts, chosen, 3, 80, 4)).collect()
+    # each text begins the next one, so a link depends on their sizes alone
+    first = list(range(len(sizes)))
+    for i in range(1, len(sizes)):
+        if 100 * (sizes[i - 1] - 2) >= 80 * (sizes[i] - 2):
+            first[i] = first[i - 1]
+    assert {r.id: r.component for r in links} == dict(enumerate(first))
+
+
 def test_conversations_are_read_back(spark):
     # made-up turns that imitate control strings
     turns = [(1, 0, "user", "a<|end|>\\<|text|>"), (1, 1, "assistant", "\\n <\\|x"), (1, 2, "assistant", None), (2, None, None, "hi\n")]
