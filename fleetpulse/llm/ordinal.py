@@ -1,7 +1,9 @@
 """Quality classifier: cumulative-link regression on graded ratings.
 
-One weight vector over hashed words gives every text a score; ordered thresholds
-cut the scores into grades: P(grade >= k) = sigmoid(score - threshold[k]).
+One weight vector over hashed words and beginnings of words gives every text a
+score; ordered thresholds cut the scores into grades:
+P(grade >= k) = sigmoid(score - threshold[k]). What a word tells is judged within its
+language, so that a language with few texts has telling words as well.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.jaccard import shingle_sets
+from fleetpulse.llm.samples import even_sample
 from fleetpulse.llm.words import portions, split_words
 
 BUCKETS = 1 << 20
@@ -23,15 +27,15 @@ BUCKETS = 1 << 20
 STYLES = 1024
 #: Frequencies are logarithms of one more than the times in so many words.
 PER = 200
-#: Share of the sample's texts that a feature must occur in to get a weight.
-LEAST_SHARE = 0.01
-#: Most rated texts that the model is fitted on: those with the smallest hashed ids.
+#: Characters at the beginning of a word that have a weight of their own, which its rare forms share.
+BEGINNINGS = (4, 6)
+#: About the most rated texts that the model is fitted on, dealt evenly among languages.
 SAMPLE_ROWS = 12_000
 #: Least probability of the best grade for a text to be kept.
-LEAST_TAIL = 0.25
-#: Least correlation of a feature with reaching some grade, and least distance from
-#: none in standard errors. They keep out words that only happen to occur in bad texts.
-LEAST_CORRELATION, LEAST_EVIDENCE = 0.11, 5.0
+LEAST_TAIL = 0.5
+#: Least evidence that a feature tells of reaching some grade, in standard errors. It
+#: keeps out words that only happen to occur in bad texts.
+LEAST_EVIDENCE = 7.0
 STEPS, RATE = 300, 0.3
 
 
@@ -53,58 +57,82 @@ class Features(NamedTuple):
 
 
 def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
-    """Frequency of each word, case ignored, of words by last character and
-    shouting, and of words that repeat the one before; of `wanted` buckets only if given."""
+    """Frequency of each word and each beginning of words, case ignored, of words by last
+    character and shouting, and of words that repeat the one before; of `wanted` buckets only if given."""
     words = split_words(texts)
     sizes = np.diff(words.starts)
     rows = np.repeat(np.arange(len(texts)), sizes)
-    lower = np.fromiter((zlib.crc32(w.lower().encode()) for w in words.different), np.int64, len(words.different))
+    lower = [w.lower() for w in words.different]
+    named = [(zlib.crc32(w.encode()) for w in lower),
+             *((zlib.crc32(w[:n].encode(), n) if len(w) > n else -1 for w in lower) for n in BEGINNINGS)]
     style = np.fromiter(((ord(w[-1:] or " ") % (STYLES // 2 - 1)) * 2 + w.isupper() for w in words.different), np.int64,
                         len(words.different))
     again = np.flatnonzero((words.codes[1:] == words.codes[:-1]) & (rows[1:] == rows[:-1])) + 1
-    parts = [(rows, (lower % (BUCKETS - STYLES) + STYLES)[words.codes]), (rows, style[words.codes]),
-             (rows[again], np.full(len(again), STYLES - 1))]
+    parts = [(rows, style[words.codes]), (rows[again], np.full(len(again), STYLES - 1))]
+    for hashes in named:
+        hashes = np.fromiter(hashes, np.int64, len(lower))
+        there = (hashes >= 0)[words.codes]
+        parts.append((rows[there], (hashes % (BUCKETS - STYLES) + STYLES)[words.codes[there]]))
     keys, times = np.unique(np.concatenate([
         of * BUCKETS + buckets if wanted is None else (of * BUCKETS + buckets)[wanted[buckets]]
         for of, buckets in parts]), return_counts=True)
     return Features(keys // BUCKETS, keys % BUCKETS, np.log1p(PER * times / sizes[keys // BUCKETS]), len(texts))
 
 
-def importance(found: Features, grades: np.ndarray, n_grades: int) -> np.ndarray:
-    """Weights of the texts, summing to 1: near copies, which share their lowest
-    word buckets, count once, and rare grades count half way to alike."""
-    word = found.buckets >= STYLES
-    rows, buckets = found.rows[word], found.buckets[word]
-    firsts = np.searchsorted(rows, np.arange(found.n_rows))
-    lowest = [np.where(firsts + i < np.searchsorted(rows, np.arange(found.n_rows), "right"),
-                       buckets[np.minimum(firsts + i, len(buckets) - 1)], -1) for i in range(3)]
-    _, group, size = np.unique(np.stack(lowest, 1), axis=0, return_inverse=True, return_counts=True)
-    weight = 1 / size[group.reshape(-1)]
-    weight /= np.sqrt(np.maximum(np.bincount(grades, weight, n_grades), 1e-9))[grades]
+def signs(texts: pa.Array) -> np.ndarray:
+    """Lowest hash of four neighbouring words of each text, which near copies mostly share."""
+    return np.array([found[0] if len(found) else 0 for found in shingle_sets(texts, 4)], np.uint64).view(np.int64)
+
+
+def singly(signed: np.ndarray) -> np.ndarray:
+    """Weights of the texts with which those of the same sign count as one."""
+    _, group, size = np.unique(signed, return_inverse=True, return_counts=True)
+    return 1 / size[group]
+
+
+def importance(single: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
+    """Weights of the texts, summing to 1: rare grades count half way to alike."""
+    weight = single / np.sqrt(np.maximum(np.bincount(grades, single, n_grades), 1e-9))[grades]
     return weight / weight.sum()
 
 
-def telling(found: Features, grades: np.ndarray, n_grades: int, weight: np.ndarray) -> np.ndarray:
-    """Which buckets say something about reaching some grade."""
+def telling(found: Features, grades: np.ndarray, n_grades: int, single: np.ndarray, langs: np.ndarray) -> np.ndarray:
+    """Which buckets say something about reaching some grade within some language.
+
+    The likelihood ratio of the counts is compared; unlike a correlation it also holds
+    for words that few texts have.
+    """
     told = np.zeros(BUCKETS, bool)
-    least = max(LEAST_EVIDENCE, LEAST_CORRELATION * found.n_rows ** 0.5)
-    squares = np.bincount(found.buckets, (weight ** 2)[found.rows], BUCKETS)
-    for k in range(1, n_grades):
-        away = (grades >= k) - weight[grades >= k].sum()
-        total = np.bincount(found.buckets, (away * weight)[found.rows], BUCKETS)
-        told |= np.abs(total) > least * np.sqrt(squares * (weight * away ** 2).sum())
-    return told & (np.bincount(found.buckets, minlength=BUCKETS) >= LEAST_SHARE * found.n_rows)
+    for lang in np.unique(langs):
+        own = langs == lang
+        # as many texts of weight 1 as tell equally much
+        counts = single * (single[own].sum() / (single[own] ** 2).sum())
+        inside = own[found.rows]
+        rows, (buckets, at) = found.rows[inside], np.unique(found.buckets[inside], return_inverse=True)
+        total, having = counts[own].sum(), np.bincount(at, counts[rows], len(buckets))
+        for k in range(1, n_grades):
+            reached = counts * (grades >= k)
+            passed, both = reached[own].sum(), np.bincount(at, reached[rows], len(buckets))
+            evidence = np.zeros(len(buckets))
+            for seen, with_word, of_grade in (
+                    (both, having, passed), (having - both, having, total - passed),
+                    (passed - both, total - having, passed), (total - having - passed + both, total - having, total - passed)):
+                seen = np.maximum(seen, 1e-9)
+                evidence += 2 * seen * np.log(seen * total / np.maximum(with_word * of_grade, 1e-9))
+            told[buckets[evidence > LEAST_EVIDENCE ** 2]] = True
+    return told
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def fit(found: Features, grades: np.ndarray, n_grades: int, steps: int = STEPS) -> OrdinalModel:
+def fit(found: Features, grades: np.ndarray, n_grades: int, langs: np.ndarray, single: np.ndarray,
+        steps: int = STEPS) -> OrdinalModel:
     """Adaptive gradient steps on the likelihood of the grades."""
     thresholds = np.arange(n_grades - 1) - (n_grades - 2) / 2
-    weight = importance(found, grades, n_grades)
-    used = telling(found, grades, n_grades, weight)[found.buckets]
+    weight = importance(single, grades, n_grades)
+    used = telling(found, grades, n_grades, single, langs)[found.buckets]
     names, columns = np.unique(found.buckets[used], return_inverse=True)
     rows, values = found.rows[used], found.values[used]
     slopes, past, past_t = np.zeros(len(names)), np.full(len(names), 1e-12), np.full(n_grades - 1, 1e-12)
@@ -120,30 +148,31 @@ def fit(found: Features, grades: np.ndarray, n_grades: int, steps: int = STEPS)
         gradient_t = (steep * ((here == grades[:, None]) * 1.0 - (here == grades[:, None] - 1))).sum(0)
         past, past_t = past + gradient ** 2, past_t + gradient_t ** 2
         slopes += RATE * gradient / np.sqrt(past)
-        thresholds = np.maximum.accumulate(thresholds + RATE * gradient_t / np.sqrt(past_t))
+        thresholds = np.sort(thresholds + RATE * gradient_t / np.sqrt(past_t))
     return OrdinalModel(names, slopes, thresholds)
 
 
 def fit_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int) -> OrdinalModel:
     """The model of a bounded sample of rated texts.
 
-    `ratings` has doc_id and an integer grade from 0 to `n_grades` - 1. Rows with
-    null or other grades, and texts that are null or missing, are left out.
+    `docs` has doc_id, text and lang; `ratings` has doc_id and an integer grade from 0
+    to `n_grades` - 1. A null lang counts as a language of its own. Rows with null or
+    other grades, and texts that are null or missing, are left out.
     Without any rated text the model gives every text the same grade.
     """
-    chosen = (ratings.filter(F.col("grade").between(0, n_grades - 1)).select("doc_id", F.col("grade").cast("int"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(SAMPLE_ROWS))
+    known = ratings.filter(F.col("grade").between(0, n_grades - 1)).select("doc_id", F.col("grade").cast("int"))
+    chosen = even_sample(known.join(docs.select("doc_id", "lang").distinct(), "doc_id"), most=SAMPLE_ROWS)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            found = features(batch["text"])
+            found, signed = features(batch["text"]), signs(batch["text"])
             ends = np.searchsorted(found.rows, np.arange(found.n_rows + 1))
             parts = list(zip(ends, ends[1:]))
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].cast(pa.int64()), batch["grade"],
+                batch["doc_id"].cast(pa.int64()), batch["grade"], batch["lang"], pa.array(signed),
                 pa.array([found.buckets[a:b].astype("<i4").tobytes() for a, b in parts], pa.binary()),
                 pa.array([found.values[a:b].astype("<f4").tobytes() for a, b in parts], pa.binary())],
-                ["doc_id", "grade", "buckets", "values"])
+                ["doc_id", "grade", "lang", "sign", "buckets", "values"])
 
     def fitted(sample: pd.DataFrame) -> pd.DataFrame:
         sample = sample.sort_values(["doc_id", "grade"])
@@ -151,11 +180,13 @@ def fit_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int) -> OrdinalMo
         found = Features(np.repeat(np.arange(len(sample)), sizes),
                          np.frombuffer(b"".join(sample["buckets"]), "<i4").astype(np.int64),
                          np.frombuffer(b"".join(sample["values"]), "<f4").astype(np.float64), len(sample))
-        model = fit(found, sample["grade"].to_numpy(), n_grades)
+        model = fit(found, sample["grade"].to_numpy(), n_grades, pd.factorize(sample["lang"])[0],
+                    singly(sample["sign"].to_numpy()))
         return pd.DataFrame({"part": range(3), "numbers": [part.astype(float) for part in model]})
 
-    rated = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
-    sample = rated.mapInArrow(described, "doc_id long, grade int, buckets binary, values binary")
+    rated = (docs.select("doc_id", "text").filter("text is not null")
+             .join(F.broadcast(chosen.select("doc_id", "grade", "lang")), "doc_id"))
+    sample = rated.mapInArrow(described, "doc_id long, grade int, lang string, sign long, buckets binary, values binary")
     parts = {row.part: np.array(row.numbers) for row in
              sample.groupBy().applyInPandas(fitted, "part int, numbers array<double>").collect()}
     if not parts:

@@ -201,6 +201,17 @@ def test_languages_follow_the_text(spark):
     model = language.fit_texts(spark.createDataFrame([(i, texts[lang] * 5, lang, None, None) for i, lang in enumerate(["en", "de"] * 10)], DOCS))
     rows = [(i, f"https://a.example.{'de' if i % 2 else 'org'}/x", f"<html lang=en><p>{texts['de' if i % 2 else 'en'] * 3}") for i in range(40)] + [(99, None, None)]
     found = {r.page_id: r.lang for r in language.identify(spark.createDataFrame(rows, "page_id long, url string, html string"), model).collect()}
+def test_rare_abuse_in_a_small_language_is_learned(spark):
+    # made-up abuse: forms of one stem, each in a few texts of a language with a tenth of the texts
+    endings = [a + b for a in "aeiou" for b in "nrst"]
+    texts = [(i, sentence(i, 60) + (f" schurk{endings[i // 20 % 20]}" * 2 if i % 20 == 0 else ""), "de" if i % 10 == 0 else "en", None, None)
+             for i in range(6000)]
+    table = spark.createDataFrame(texts, DOCS)
+    model = ordinal.fit_ratings(table.filter("doc_id < 4000"), table.selectExpr("doc_id", "if(doc_id % 20 = 0, 1, 2) grade"), 3)
+    kept = {r.doc_id: r.kept for r in ordinal.grade(table, model).collect() if r.doc_id >= 4000}
+    assert np.mean([not kept[i] for i in kept if i % 20 == 0]) > 0.95 and np.mean([kept[i] for i in kept if i % 20]) > 0.95
+
+
     assert len(found) == 41 and all(found[i] == ("de" if i % 2 else "en") for i in range(40))
 
 
