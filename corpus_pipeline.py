@@ -21,7 +21,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack(docs)
+    return packing.sequences(docs)
 
 
 STAGES = [

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import fertility, jaccard, language, maxent, ordinal, packing, pages, pieces, search
+from fleetpulse.session import scratch_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,8 +19,10 @@ def fertility_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens, placed in training sequences."""
-    return packing.pack(table(spark, tables_dir, "documents"))
+    """Where every document's tokens are in the stored training sequences."""
+    path = scratch_path(spark, "sequences")
+    packing.sequences(table(spark, tables_dir, "documents")).write.parquet(path)
+    return packing.contents(spark.read.parquet(path))
 
 
 def quality_model(spark: SparkSession, tables_dir: str) -> ordinal.OrdinalModel:

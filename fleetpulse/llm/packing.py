@@ -94,13 +94,10 @@ def fit_rest(capacity: int):
     return fit
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, slack: float = SLACK,
-         keep_ids: bool = False) -> DataFrame:
-    """One row per piece of a document with its place: sequence_id and offset.
+def placed_pieces(docs: DataFrame, tokenizer_dir: str | None, capacity: int, slack: float,
+                  keep_ids: bool) -> tuple[DataFrame, DataFrame]:
+    """Pieces in full sequences of their class, and the others.
 
-    `docs` has doc_id and text; other columns are ignored. A null text counts as
-    empty; every row gets an end token, so an empty text is one piece of one
-    token, and a repeated row is packed each time. An empty table gives no rows.
     At most k - 1 pieces of each class k fill no sequence of their own. Their
     number depends on the capacity alone, and one task fits them together.
     """
@@ -109,7 +106,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPA
     seated = (pieces.groupBy("per_sequence", "worker").agg(F.count("*").alias("n"))
               .withColumn("before", F.sum("n").over(by_class.orderBy("worker")) - F.col("n"))
               .withColumn("total", F.sum("n").over(by_class)).drop("n"))
-    placed = (pieces.join(seated, ["per_sequence", "worker"])
+    # sent to all tasks, so that no ids are shuffled to be counted
+    placed = (pieces.join(F.broadcast(seated), ["per_sequence", "worker"])
               .withColumn("place", F.col("seat") + F.col("before"))
               .withColumn("full", F.col("place") < F.col("total") - F.col("total") % F.col("per_sequence"))
               .drop("before", "total"))
@@ -121,4 +119,48 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPA
     rest = placed.filter("not full").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     fitted = rest.groupBy("full").applyInPandas(fit_rest(capacity), rest.schema)
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * keep_ids
-    return full.select(names).unionByName(fitted.select(names))
+    return full.select(names), fitted.select(names)
+
+
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY, slack: float = SLACK,
+         keep_ids: bool = False) -> DataFrame:
+    """One row per piece of a document with its place: sequence_id and offset.
+
+    `docs` has doc_id and text; other columns are ignored. A null text counts as
+    empty; every row gets an end token, so an empty text is one piece of one
+    token, and a repeated row is packed each time. An empty table gives no rows.
+    """
+    full, fitted = placed_pieces(docs, tokenizer_dir, capacity, slack, keep_ids)
+    return full.unionByName(fitted)
+
+
+def sequences(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,
+              slack: float = SLACK) -> DataFrame:
+    """The training sequences of `docs` (see `pack`): sequence_id, token ids, and the pieces that they are made of."""
+
+    def assembled(placed: DataFrame) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "doc_tokens", "ids")))
+        return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+            "sequence_id", F.flatten(F.col("parts.ids")).alias("ids"),
+            F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
+
+    full, fitted = placed_pieces(docs, tokenizer_dir, capacity, slack, keep_ids=True)
+    return assembled(full).unionByName(assembled(fitted))
+
+
+def contents(packed: DataFrame) -> DataFrame:
+    """One row per piece in the given sequences, as `pack` has them, with the checksum of its ids there."""
+    fields = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for sequence_id, ids, pieces in zip(batch["sequence_id"].to_pylist(), batch["ids"], batch["pieces"].to_pylist()):
+                codes = ids.values.to_numpy().astype("<i4").tobytes()
+                rows += [(piece["doc_id"], piece["start"], piece["length"],
+                          zlib.crc32(codes[4 * piece["offset"]: 4 * (piece["offset"] + piece["length"])]),
+                          piece["doc_tokens"], sequence_id, piece["offset"]) for piece in pieces]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], fields)
+
+    return packed.mapInArrow(described, ", ".join(f"{name} long" for name in fields))

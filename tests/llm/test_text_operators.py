@@ -60,6 +60,16 @@ def test_packed_pieces_hold_every_id_once(docs):
         assert sequence.length.sum() <= packing.CAPACITY
 
 
+def test_sequences_hold_the_ids_of_their_pieces(docs):
+    packed = packing.sequences(docs).cache()
+    placed = {(r.doc_id, r.start): r for r in packing.pack(docs, keep_ids=True).collect()}
+    rows = packed.collect()
+    assert sum(len(r.pieces) for r in rows) == len(placed)
+    for row in rows:
+        assert row.ids == [i for piece in row.pieces for i in placed[piece.doc_id, piece.start].ids]
+    assert {(r.doc_id, r.start): r.ids_crc32 for r in packing.contents(packed).collect()} == {k: r.ids_crc32 for k, r in placed.items()}
+
+
 @given(st.integers(1, 5000))
 def test_cuts_cover_a_document(length):
     at = 0
