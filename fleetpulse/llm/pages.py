@@ -3,7 +3,8 @@
 The standard library's parser streams tags and text. Every block, as a browser
 would draw it on a line of its own, gets a ratio of text to tags; the ratios are
 smoothed along the page and split at a threshold into content and the rest. The
-element that holds the content is the article, and its blocks are the text.
+smallest section that holds all content and the headings before it is the article,
+and its blocks are the text. An <article> or <main> element need only hold most of it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object script select "
                   "style svg template textarea title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that a new one of the same set ends, unless the container stands between them.
 ENDED_BY_NEXT = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
                  "th": ("tr", "table"), "option": ("select",)}
@@ -34,27 +36,29 @@ BESIDES = re.compile(
 HEAD_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead|banner|topbar)(?:$|[\s_-])", re.I)
 BESIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-#: Width of the smoothing in blocks, and the share of the content that the chosen element must hold.
+#: Elements that can be the article, and those that say so.
+SECTIONS, MARKED = frozenset("html body main article section div center".split()), ("article", "main")
+#: Width of the smoothing in blocks, and the share of the content that an element that says so must hold.
 SIGMA, MOST = 1.0, 0.8
 
 
 class PageParser(HTMLParser):
-    """Collects blocks: text, tags inside, container, and whether it stands beside the article."""
+    """Collects blocks: text, its ratio to tags, container, whether it stands beside the article, and level if a heading."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, beside the article, container
         self.parents, self.kinds = [0], [""]
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, bool, int]] = []
         self.text: list[str] = []
         self.tags = self.linked = 0
-        self.in_link = self.headline = False
+        self.in_link, self.heading = False, 0
 
     def end_block(self) -> None:
         words = " ".join("".join(self.text).split()) if self.text else ""
         if words:
             _, beside, container = self.open[-1]
-            self.blocks.append((words, max(len(words) - self.linked, 0) // (1 + self.tags), container, beside, self.headline))
+            self.blocks.append((words, max(len(words) - self.linked, 0) // (1 + self.tags), container, beside, self.heading))
         self.text.clear()
         self.tags = self.linked = 0
 
@@ -86,7 +90,8 @@ class PageParser(HTMLParser):
             container = len(self.parents) - 1
         self.open.append((tag, beside, container))
         self.in_link |= tag == "a"
-        self.headline |= tag == "h1"
+        if tag in HEADINGS:
+            self.heading = int(tag[1])
 
     def in_article(self) -> bool:
         return any(tag in ("article", "main") for tag, _, _ in self.open)
@@ -109,8 +114,8 @@ class PageParser(HTMLParser):
         self.end_open(tag)
         if tag == "a":
             self.in_link = False
-        elif tag == "h1":
-            self.headline = False
+        elif tag in HEADINGS:
+            self.heading = 0
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
@@ -145,17 +150,22 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     content = dense(np.array([block[1] for block in blocks], float))
-    held, headlines = np.zeros(len(parser.parents)), np.zeros(len(parser.parents))
-    for (text, _, container, _, headline), is_content in zip(blocks, content):
+    last = np.flatnonzero(content)[-1]
+    held, headlines, headings = np.zeros((3, len(parser.parents)), int)
+    for i, ((text, _, container, _, heading), is_content) in enumerate(zip(blocks, content)):
         held[container] += len(text) * is_content
-        headlines[container] += headline
+        headlines[container] += heading == 1
+        headings[container] += heading > 0 and i < last
+    marked, most = np.zeros(len(held), bool), MOST * held.sum()
     for i in range(len(held) - 1, 0, -1):  # containers come after those around them
-        held[parser.parents[i]] += held[i]
-        headlines[parser.parents[i]] += headlines[i]
+        marked[i] |= parser.kinds[i] in MARKED and held[i] >= most
+        for sums in (held, headlines, headings, marked):
+            sums[parser.parents[i]] += sums[i]
     article, inside = 0, {0}
     for i in range(1, len(held)):
-        if (parser.parents[i] == article and parser.kinds[article] not in ("article", "main")
-                and held[i] >= MOST * held[0] and headlines[i] == headlines[article]):
+        if (parser.parents[i] == article and parser.kinds[article] not in MARKED and parser.kinds[i] in SECTIONS
+                and (marked[i] and headlines[i] == headlines[article]
+                     or not marked[article] and held[i] == held[0] and headings[i] == headings[article])):
             article, inside = i, {i}
         elif parser.parents[i] in inside:
             inside.add(i)

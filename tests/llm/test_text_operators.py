@@ -157,6 +157,17 @@ def test_scores_add_up_to_one_and_counts_are_exact(docs):
     total = sum(counts.values())
     for i, words in tokens.items():
         base = sum(np.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
+LONG = "A long paragraph with many words in it, as the texts of most pages have them, and some more."
+
+
+@pytest.mark.parametrize("body, expected", [
+    (f"<div><h2>Title</h2><p>Intro</p><section><p>{LONG}<p>{LONG}<p>{LONG}</section></div>", ["Title", "Intro"] + [LONG] * 3),
+    (f"<div><p>Intro</p><ul><li>{LONG}<li>{LONG}<li>{LONG}</ul></div>", ["Intro"] + [LONG] * 3),
+    (f"<div><section><h1>Title</h1><p>{LONG * 9}</section><section><h2>More</h2><p>{LONG}</section></div>", ["Title", LONG * 9, "More", LONG])])
+def test_page_text_without_an_article_element_is_whole(body, expected):
+    assert pages.main_text(f"<html><body>{body}</body></html>") == "\n".join(expected)
+
+
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
 
