@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.samples import even_sample
 from fleetpulse.llm.words import portions
 from fleetpulse.session import materialize
 
 SLOTS = 1 << 16
-#: Most labelled texts that the text model learns from, and characters of each language's share.
+#: About the most labelled texts of each language that the text model learns from.
 SAMPLE_ROWS = 4_000
 #: Neighbouring trigrams tell much the same, so each counts for a part only.
 TRIGRAM_WEIGHT = 0.2
@@ -47,9 +48,8 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def fit_texts(docs: DataFrame) -> TextModel:
-    """Learns from a bounded sample of rows with text and lang: those with the smallest hashed ids."""
-    sample = (docs.filter("lang is not null and text is not null").select("doc_id", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
+    """Learns from rows with text and lang, a bounded number of every language."""
+    texts = even_sample(docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text"), SAMPLE_ROWS)
 
     def counted(rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.zeros(SLOTS)
@@ -57,7 +57,6 @@ def fit_texts(docs: DataFrame) -> TextModel:
             counts += np.bincount(trigrams(text), minlength=SLOTS)
         return pd.DataFrame({"lang": rows["lang"][:1], "counts": [counts.tobytes()]})
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     found = sorted(texts.groupBy("lang").applyInPandas(counted, "lang string, counts binary").collect())
     counts = np.array([np.frombuffer(row.counts) for row in found]).reshape(len(found), SLOTS) + 0.1
     return TextModel([row.lang for row in found], np.log(counts / counts.sum(1, keepdims=True)))

@@ -233,7 +233,10 @@ def test_rare_abuse_in_a_small_language_is_learned(spark):
     assert np.mean([not kept[i] for i in kept if i % 20 == 0]) > 0.95 and np.mean([kept[i] for i in kept if i % 20]) > 0.95
 
 
-    assert len(found) == 41 and all(found[i] == ("de" if i % 2 else "en") for i in range(40))
+def test_a_rare_language_is_in_the_model(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 20)
+    rows = [(i, sentence(i, 9), "da" if i == 700 else "en", None, None) for i in range(2000)]
+    assert language.fit_texts(spark.createDataFrame(rows, DOCS)).languages == ["da", "en"]
 
 
 @pytest.mark.parametrize("operator", [
