@@ -342,7 +342,23 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
 
 def keep_first(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` without those that have a smaller doc_id in their class, with all columns."""
-    classes = jaccard_classes(docs, n, percent)
-    later = classes.filter("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class of `docs`, that with the smallest doc_id, with all columns.
+
+    Rows with the same doc_id count as one document, of which one row stays. Rows
+    without a doc_id are documents of their own and come after all others.
+    """
+    own = F.col("doc_id").cast("long")
+    largest, unnamed = docs.agg(F.max(own), F.count(F.when(own.isNull(), 1))).first()
+    named = docs.withColumn("own_id", own)
+    if unnamed:
+        named = materialize(docs.withColumn("own_id", F.coalesce(
+            own, F.monotonically_increasing_id() + F.lit(max(largest or 0, 0) + 1))))
+    classes = jaccard_classes(named.select(F.col("own_id").alias("doc_id"), "text"), n, percent)
+    later = classes.filter("component_id < doc_id").select(F.col("doc_id").alias("own_id")).distinct()
+    firsts = named.join(later, "own_id", "left_anti")
+    repeated = materialize(named.groupBy("own_id").count().filter("count > 1").select("own_id"))
+    if repeated.isEmpty():
+        return firsts.select(docs.columns)
+    # only texts of repeated rows are shuffled
+    return (firsts.join(repeated, "own_id", "left_anti").select(docs.columns)
+            .unionByName(firsts.join(repeated, "own_id", "left_semi").dropDuplicates(["own_id"]).select(docs.columns)))

@@ -126,6 +126,13 @@ def test_large_groups_are_compared_in_parts_without_losing_links(spark, monkeypa
     assert {r.id: r.component for r in links} == dict(enumerate(first))
 
 
+def test_one_row_of_each_class_stays(spark):
+    one, other, third = sentence(1, 200), sentence(2, 200), sentence(3, 200)
+    rows = [(1, one), (1, one), (2, one + " end"), (3, other), (None, other), (None, third), (None, third)]
+    kept = jaccard.keep_first(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, third), (1, one), (3, other)]
+
+
 def test_conversations_are_read_back(spark):
     # made-up turns that imitate control strings
     turns = [(1, 0, "user", "a<|end|>\\<|text|>"), (1, 1, "assistant", "\\n <\\|x"), (1, 2, "assistant", None), (2, None, None, "hi\n")]
