@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import fertility, jaccard, language, maxent, ordinal, packing, pages, pieces, search
-from fleetpulse.session import scratch_path
+from fleetpulse.llm import fertility, jaccard, language, maxent, mixing, ordinal, packing, pages, pieces, search
+from fleetpulse.session import materialize, scratch_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every web page, by a text model of the labelled documents and what the pages say."""
     return language.identify(table(spark, tables_dir, "pages"), language.fit_texts(table(spark, tables_dir, "documents")))
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes, at half as many words again in all."""
+    docs = materialize(table(spark, tables_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    return mixing.copies(docs, F.col("size"), weights=[5, 2, 1]).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
