@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import fertility, jaccard, language, maxent, mixing, ordinal, packing, pages, pieces, search
+from fleetpulse.llm import alignment, fertility, jaccard, language, maxent, mixing, ordinal, packing, pages, pieces, search
 from fleetpulse.session import materialize, scratch_path
 
 
@@ -73,3 +73,8 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     return mixing.copies(docs, F.col("size"), weights=[5, 2, 1]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the byte-level and the SentencePiece tokenizer agree on every document."""
+    return alignment.agreement(table(spark, tables_dir, "documents"))

@@ -47,13 +47,19 @@ def vocabulary_path(folder: str | None, name: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def _byte_bpe(folder: str | None) -> WordCodes:
+def byte_bpe(folder: str | None):
+    """The 50k byte-level BPE."""
     import tiktoken
 
     with open(vocabulary_path(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    bpe = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                            special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
+
+
+@lru_cache(maxsize=2)
+def _byte_bpe(folder: str | None) -> WordCodes:
+    bpe = byte_bpe(folder)
     return WordCodes(lambda word: bpe.encode(word, allowed_special="all") if END_OF_TEXT in word
                      else bpe.encode_ordinary(word))
 
