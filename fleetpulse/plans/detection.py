@@ -9,7 +9,7 @@ from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import ROLLING_SIGNALS
 from fleetpulse.functions.time import utc_date
 from fleetpulse.operators import features as FT
-from fleetpulse.operators.forest import score
+from fleetpulse.operators.forest import Forest, score
 from fleetpulse.sources.bundles import load_detector
 from fleetpulse.sources.tables import clean_readings, read_table
 
@@ -98,16 +98,15 @@ def serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving_inputs(df, features).select("reading_id", *features)
 
 
-def _pointwise_scored(spark: SparkSession, tables_dir: str, df: DataFrame | None = None) -> DataFrame:
-    """Readings with pointwise ``score``/``pred``/``status`` next to the
-    original (unfilled) signals."""
+def score_pointwise(df: DataFrame, forest: Forest) -> DataFrame:
+    """Rows with pointwise ``score``/``pred``/``status`` next to the original (unfilled) signals."""
     from fleetpulse.plans.telemetry import serving_columns
-    forest = load_detector(spark, tables_dir, POINTWISE_MODEL)
-    df = clean_readings(spark, tables_dir) if df is None else df
-    inputs = [f"_x_{c}" for c in forest.features]
-    xs = serving_columns(forest.features)
-    base = df.withColumns({i: xs[c] for c, i in zip(forest.features, inputs)})
-    return score(base, forest, inputs).drop(*inputs)
+    inputs = {f"_x_{name}": column for name, column in serving_columns(forest.features).items()}
+    return score(df.withColumns(inputs), forest, list(inputs)).drop(*inputs)
+
+
+def _pointwise_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return score_pointwise(clean_readings(spark, tables_dir), load_detector(spark, tables_dir, POINTWISE_MODEL))
 
 
 def pointwise_final_status(spark: SparkSession, tables_dir: str) -> DataFrame:

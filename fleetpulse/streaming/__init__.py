@@ -1,6 +1,6 @@
 """Structured Streaming versions of the live jobs.
 
-Each job reads a table as a file stream, keeps per-source state in the state
-store (``applyInPandasWithState``) and appends to a checkpointed Parquet sink,
-so a restart resumes where it stopped without loss or repeats.
+Each job reads a table as a file stream and resumes from its checkpoint without
+loss or repeats. Jobs that need the rows of a source in order keep them in the
+state store, so rows may arrive in any order (see ``ordered``).
 """

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -41,8 +48,51 @@ def start_append(df: DataFrame, sink_path: str, checkpoint: str, name: str | Non
 
 def run_available(df: DataFrame, sink_path: str, checkpoint: str) -> DataFrame:
     """Process everything available now, wait, and return the sink as a table."""
-    q = start_append(df, sink_path, checkpoint)
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
+    start_append(df, sink_path, checkpoint).awaitTermination()
     return df.sparkSession.read.parquet(sink_path)
+
+
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Ordered state needs the state store that keeps maps. A query keeps the settings it was started with."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
+def start_versions(df: DataFrame, sink_path: str, checkpoint: str, log_path: str | None = None,
+                   log: Callable[[DataFrame], DataFrame] | None = None,
+                   processing_time: str | None = None) -> StreamingQuery:
+    """Write the rows of ordered work, which may come again corrected, to a change log.
+
+    Every micro-batch has its own folder, written anew if it is retried after a stop,
+    so no row is lost or repeated; :func:`latest` reads the table. With ``log_path``,
+    ``log`` of each batch's rows is also appended there as CSV, nulls blank.
+    """
+    spark = df.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{sink_path}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if log_path:
+            rows = log(batch.sparkSession.read.schema(batch.schema).parquet(path))
+            rows.write.mode("overwrite").option("header", True).csv(f"{log_path}/batch={batch_id}")
+
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    with _rocksdb_state(spark):
+        return writer.start()
+
+
+def latest(spark: SparkSession, sink_path: str, keys: list[str]) -> DataFrame:
+    """The last version of every row in a change log."""
+    log = spark.read.parquet(sink_path)
+    rest = [name for name in log.columns if name not in (*keys, "batch")]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("row"))
+    return newest.select(*keys, "row.*")
