@@ -2,8 +2,8 @@
 10 Hz grid, gap interpolation and hopping windows.
 
 Every operator is keyed by a source column (a trip file, a device) and works
-inside it; nothing crosses sources. Ordered work uses window functions over
-one ``partitionBy(source)`` so a chain of them shares one shuffle.
+inside it; nothing crosses sources. Ordered work runs in blocks of a source
+(see ``blocks``), so no task has to sort a whole one.
 """
 
 from __future__ import annotations
@@ -12,9 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import seconds_between
+from fleetpulse.operators.blocks import (BEFORE, BLOCK, BLOCK_ROWS, SO_FAR, carry_forward, in_blocks, numbered,
+                                         with_recent_values)
+from fleetpulse.session import materialize
 
 UNBOUNDED = Window.unboundedPreceding
 
+#: Seconds of a source in a block where its rows are ordered by time.
+BLOCK_SEC = 3600
+
+
+def timed_blocks(df: DataFrame, ts: str) -> DataFrame:
+    return in_blocks(df.drop(BLOCK), F.unix_seconds(ts), BLOCK_SEC)
+
 
 def _order(key: str, order: list[str]) -> Window:
     return Window.partitionBy(key).orderBy(*order)
@@ -43,30 +53,33 @@ def rolling_features(df: DataFrame, signals: list[str], window: int = 30, key: s
 
 
 def warm_rolling_features(df: DataFrame, signals: list[str], window: int = 30, key: str = "file_name",
-                          order: list[str] = ("line_no", "reading_id")) -> DataFrame:
+                          order: list[str] = ("line_no", "reading_id"), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Live-style features over each signal's last ``window`` non-null values.
 
     ``n`` counts a signal's non-null values so far; the frame of a row is the
     rows whose ``n`` lies in ``[n - window + 1, n]``, which holds exactly the
     last ``window`` non-null values (nulls in between are skipped by the
     aggregates). One value gives std 0; no value gives mean 0 and std 0. Adds
-    ``{s}_mean``, ``{s}_std`` and ``_n_{s}`` (values seen so far).
+    ``{s}_mean``, ``{s}_std`` and ``_n_{s}``, the values seen so far, which is only
+    exact below ``window``: a block knows no more of those before it.
     """
-    run = _order(key, list(order)).rowsBetween(UNBOUNDED, 0)
-    out = df.withColumns({f"_n_{s}": F.count(s).over(run) for s in signals})
+    order = list(order)
+    rows = with_recent_values(in_blocks(df, order[0], block_rows), key, order, signals, window)
+    run = Window.partitionBy(key, BLOCK).orderBy("_place", *order).rowsBetween(*SO_FAR)
+    out = rows.withColumns({f"_n_{s}": F.count(s).over(run) for s in signals})
     for s in signals:
-        w = Window.partitionBy(key).orderBy(f"_n_{s}").rangeBetween(-(window - 1), 0)
+        w = Window.partitionBy(key, BLOCK).orderBy(f"_n_{s}").rangeBetween(-(window - 1), 0)
         out = out.withColumns({
             f"{s}_mean": F.coalesce(F.avg(s).over(w), F.lit(0.0)),
             f"{s}_std": F.coalesce(F.stddev_samp(s).over(w), F.lit(0.0)),
         })
-    return out
+    return out.filter("_place = 0").drop("_place", *({BLOCK} - set(df.columns)))
 
 
 def fuse_frames(df: DataFrame, signals: list[str], key: str = "file_name",
                 order: list[str] = ("line_no", "reading_id")) -> DataFrame:
     """Each signal carries its last non-null value forward, with no expiry."""
-    run = _order(key, list(order)).rowsBetween(UNBOUNDED, 0)
+    run = _order(key, list(order)).rowsBetween(*SO_FAR)
     return df.withColumns({s: F.last(s, ignorenulls=True).over(run) for s in signals})
 
 
@@ -74,17 +87,13 @@ def signal_freshness(df: DataFrame, signals: list[str], stale_sec: float = 2.0,
                      order: list[str] = ("ts", "line_no", "reading_id"), ts: str = "ts") -> DataFrame:
     """Per row and signal: last good value, its age in event time and whether
     it is fresh (age <= ``stale_sec``). Long format: one row per row and signal."""
-    run = _order(key, list(order)).rowsBetween(UNBOUNDED, 0)
-    wide = df.withColumns({
-        **{f"_v_{s}": F.last(s, ignorenulls=True).over(run) for s in signals},
-        **{f"_t_{s}": F.last(F.when(F.col(s).isNotNull(), F.col(ts)), ignorenulls=True).over(run)
-           for s in signals},
-    })
+    good = {f"_{s}": F.when(F.col(s).isNotNull(), F.struct(F.col(s).alias("v"), F.col(ts).alias("t"))) for s in signals}
+    wide = carry_forward(timed_blocks(materialize(df), ts), key, list(order), good)
     stack = F.explode(F.array(*[
-        F.struct(F.lit(s).alias("signal"), F.col(f"_v_{s}").alias("last_value"),
-                 seconds_between(F.col(ts), F.col(f"_t_{s}")).alias("age_sec"))
+        F.struct(F.lit(s).alias("signal"), F.col(f"_{s}")["v"].alias("last_value"),
+                 seconds_between(F.col(ts), F.col(f"_{s}")["t"]).alias("age_sec"))
         for s in signals]))
-    base = [c for c in df.columns if c not in signals]
+    base = [c for c in df.columns if c not in (*signals, BLOCK)]
     long = wide.select(*base, stack.alias("_s")).select(*base, "_s.*")
     return long.withColumn("fresh", F.coalesce(F.col("age_sec") <= F.lit(stale_sec), F.lit(False)))
 
@@ -102,18 +111,23 @@ def recent_samples(df: DataFrame, n: int = 600, key: str = "file_name",
                    order: list[str] = ("ts", "line_no", "reading_id"), ts: str = "ts") -> DataFrame:
     """The last ``n`` rows of each source (rank 1 is the last) with seconds
     since the source began."""
+    rows = timed_blocks(materialize(df), ts)
+    blocks = rows.groupBy(key, BLOCK).agg(F.count("*").alias("_rows"), F.min(ts).alias("_first"))
+    later = Window.partitionBy(key).orderBy(F.col(BLOCK).desc()).rowsBetween(*BEFORE)
+    blocks = blocks.withColumns({"_later": F.coalesce(F.sum("_rows").over(later), F.lit(0)),
+                                 "_first": F.min("_first").over(Window.partitionBy(key))})
+    # only the blocks that hold the last rows are ranked
+    ends = rows.join(blocks.filter(F.col("_later") < n), [key, BLOCK])
     desc = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order])
-    whole = Window.partitionBy(key)
-    return (df.withColumn("rank", F.row_number().over(desc))
-              .withColumn("t_rel_sec", seconds_between(F.col(ts), F.min(ts).over(whole)))
-              .filter(F.col("rank") <= n))
+    return (ends.withColumn("rank", F.row_number().over(desc))
+                .withColumn("t_rel_sec", seconds_between(F.col(ts), F.col("_first")))
+                .filter(F.col("rank") <= n).drop("_rows", "_first", "_later", BLOCK))
 
 
 def order_by_time(df: DataFrame, key: str = "file_name", ts: str = "ts",
                   ties: list[str] = ("line_no", "reading_id")) -> DataFrame:
     """New ``seq`` from 1 by time, missing times last, file order breaking ties."""
-    w = Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_last(), *ties)
-    return df.withColumn("seq", F.row_number().over(w).cast("long"))
+    return numbered(df, key, [F.col(ts).asc_nulls_last(), *map(F.col, ties)], "seq")
 
 
 # ---------------------------------------------------------------- 10 Hz grid
@@ -129,56 +143,56 @@ def resample_grid(df: DataFrame, signals: list[str], hz: float = 10.0, key: str
     if label:
         aggs.append(F.mode(label, True).alias(label))
     aggs.append(F.count(F.lit(1)).alias("n_rows"))
-    grid = (df.filter(F.col(ts).isNotNull()).withColumn("bucket", bucket)
-              .groupBy(key, "bucket").agg(*aggs))
-    first = F.min("bucket").over(Window.partitionBy(key))
-    return (grid.withColumn("pos", F.col("bucket") - first)
+    grid = materialize(df.filter(F.col(ts).isNotNull()).withColumn("bucket", bucket).groupBy(key, "bucket").agg(*aggs))
+    first = grid.groupBy(key).agg(F.min("bucket").alias("_first"))
+    return (grid.join(first, key).withColumn("pos", F.col("bucket") - F.col("_first")).drop("_first")
                 .withColumn("slot_ts", F.timestamp_millis(F.col("bucket") * F.lit(period))))
 
 
 def interpolate_gaps(grid: DataFrame, signals: list[str], limit: int = 5, key: str = "file_name",
-                     hz: float = 10.0, keep_occupied: bool = False) -> DataFrame:
+                     hz: float = 10.0, keep_occupied: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Linear fill of the first ``limit`` slots of each gap in a source's grid.
 
     Only occupied slots and the ``limit`` slots after each one can hold a
     value, so the dense grid is never built: each occupied slot emits itself
     and the empty slots up to the next occupied one (at most ``limit``); the
-    grid ends at the source's last occupied slot. The
-    nearest non-null value before comes from a running ``last``; the nearest
-    after from the same over a descending order (a frame to the end of the
-    partition would be quadratic).
+    grid ends at the source's last occupied slot. The nearest non-null value
+    before a slot is carried forward over the blocks, the nearest after it backward.
 
     ``keep_occupied`` also keeps occupied slots whose signals are all null
     after filling (their labels still count for window labels).
     """
     period = int(1000 / hz)
-    asc = Window.partitionBy(key).orderBy("pos")
-    g = grid.withColumn("_next", F.lead("pos").over(asc)).withColumn("_first", F.col("bucket") - F.col("pos"))
+    grid = in_blocks(grid, "pos", block_rows)
+    valid = {s: F.when(F.col(s).isNotNull(), F.struct("pos", s)) for s in signals}
+    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(*BEFORE)
+    later = Window.partitionBy(key).orderBy(F.col(BLOCK).desc()).rowsBetween(*BEFORE)
+    ends = (grid.groupBy(key, BLOCK)
+            .agg(F.min("pos").alias("_start"), *[f(v).alias(f"_{f.__name__}_{s}") for s, v in valid.items() for f in (F.min, F.max)])
+            .select(key, BLOCK, F.min("_start").over(later).alias("_start"),
+                    *[F.max(f"_max_{s}").over(earlier).alias(f"_before_{s}") for s in signals],
+                    *[F.min(f"_min_{s}").over(later).alias(f"_after_{s}") for s in signals]))
+    g = grid.join(ends.select(key, BLOCK, "_start"), [key, BLOCK])
+    next_slot = F.coalesce(F.lead("pos").over(Window.partitionBy(key, BLOCK).orderBy("pos")), "_start")
     # The grid ends at the last occupied slot, so the last one emits only itself.
-    reach = F.least(F.col("pos") + F.lit(limit), F.coalesce(F.col("_next") - 1, F.col("pos")))
-    extra = [c for c in grid.columns if c not in signals + [key, "pos", "bucket", "slot_ts"]]
-    g = g.withColumn("_p", F.explode(F.sequence(F.col("pos"), reach)))
+    reach = F.least(F.col("pos") + F.lit(limit), F.coalesce(next_slot - 1, F.col("pos")))
+    extra = [c for c in grid.columns if c not in signals + [key, "pos", "bucket", "slot_ts", BLOCK]]
+    g = g.withColumns({"_reach": reach, "_first": F.col("bucket") - F.col("pos")}) \
+        .withColumn("_p", F.explode(F.sequence("pos", "_reach")))
     own = F.col("_p") == F.col("pos")
     slots = g.select(
-        key, F.col("_p").alias("pos"), "_first", own.alias("occupied"),
+        key, BLOCK, F.col("_p").alias("pos"), "_first", own.alias("occupied"),
         *[F.when(own, F.col(s)).alias(s) for s in signals],
         *[F.when(own, F.col(c)).alias(c) for c in extra])
-    up = Window.partitionBy(key).orderBy("pos").rowsBetween(UNBOUNDED, 0)
-    down = Window.partitionBy(key).orderBy(F.col("pos").desc()).rowsBetween(UNBOUNDED, 0)
-    near = {}
-    for s in signals:
-        near[f"_pp_{s}"] = F.last(F.when(F.col(s).isNotNull(), F.col("pos")), True).over(up)
-        near[f"_pv_{s}"] = F.last(s, True).over(up)
-    slots = slots.withColumns(near)
-    after = {}
-    for s in signals:
-        after[f"_np_{s}"] = F.last(F.when(F.col(s).isNotNull(), F.col("pos")), True).over(down)
-        after[f"_nv_{s}"] = F.last(s, True).over(down)
-    slots = slots.withColumns(after)
+    up = Window.partitionBy(key, BLOCK).orderBy("pos").rowsBetween(*SO_FAR)
+    down = Window.partitionBy(key, BLOCK).orderBy(F.col("pos").desc()).rowsBetween(*SO_FAR)
+    slots = slots.withColumns({f"_p_{s}": F.last(v, True).over(up) for s, v in valid.items()})
+    slots = slots.withColumns({f"_n_{s}": F.last(v, True).over(down) for s, v in valid.items()})
+    slots = slots.join(ends.drop("_start"), [key, BLOCK])
     filled = {}
     for s in signals:
-        p, vp, n, vn = F.col(f"_pp_{s}"), F.col(f"_pv_{s}"), F.col(f"_np_{s}"), F.col(f"_nv_{s}")
-        i = F.col("pos")
+        before, after = F.coalesce(f"_p_{s}", f"_before_{s}"), F.coalesce(f"_n_{s}", f"_after_{s}")
+        p, vp, n, vn, i = before["pos"], before[s], after["pos"], after[s], F.col("pos")
         lin = F.when(n.isNull(), vp).otherwise(vp + (vn - vp) * (i - p) / (n - p))
         filled[s] = (F.when(F.col(s).isNotNull(), F.col(s))
                      .when(p.isNotNull() & (i - p <= limit), lin))
@@ -212,8 +226,7 @@ def hopping_windows(slots: DataFrame, signals: list[str], window_sec: float = 3.
     """
     win, step = int(window_sec * hz), int(step_sec * hz)
     period = int(1000 / hz)
-    last_pos = F.max("pos").over(Window.partitionBy(key))
-    s = slots.withColumn("_last", last_pos)
+    s = slots.join(slots.groupBy(key).agg(F.max("pos").alias("_last")), key)
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("pos") - F.lit(win - 1)) / F.lit(step)).cast("long"))
     k_hi = F.least(F.floor(F.col("pos") / F.lit(step)).cast("long"),
                    F.floor((F.col("_last") - F.lit(win - 1)) / F.lit(step)).cast("long"))
@@ -245,67 +258,39 @@ def hopping_windows(slots: DataFrame, signals: list[str], window_sec: float = 3.
 
 
 def fill_forward_backward(df: DataFrame, cols: list[str], key: str = "file_name",
-                          order: list[str] = ("window_id",)) -> DataFrame:
+                          order: list[str] = ("window_id",), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """A null takes the latest earlier non-null value of its column in the
     source; leading nulls take the earliest later one."""
-    run = _order(key, list(order)).rowsBetween(UNBOUNDED, 0)
-    whole = _order(key, list(order)).rowsBetween(UNBOUNDED, Window.unboundedFollowing)
-    return df.withColumns({c: F.coalesce(F.last(c, True).over(run), F.first(c, True).over(whole))
-                           for c in cols})
-
-
-# ---------------------------------------------------------------- very long sources
-
-def row_positions(df: DataFrame, key: str, order: list[str], block_rows: int) -> DataFrame:
-    """0-based position ``_rank`` of each row within its source, computed
-    without putting a source in one task.
-
-    Rows are cut into blocks by the first (numeric) order column; a per-block
-    count and a prefix sum over the blocks (one row per block) give each
-    block's offset, and rows are numbered inside their block.
-    """
-    lead = order[0]
-    d = df.withColumn("_lb", F.floor(F.col(lead) / F.lit(block_rows)).cast("long"))
-    counts = d.groupBy(key, "_lb").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(key).orderBy("_lb").rowsBetween(UNBOUNDED, -1)
-    offsets = counts.select(key, "_lb", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy(key, "_lb").orderBy(*order)) - 1
-    return d.join(offsets, [key, "_lb"]).withColumn("_rank", (F.col("_off") + local).cast("long")) \
-        .drop("_lb", "_off")
+    block = Window.partitionBy(key, BLOCK).orderBy(*order)
+    whole = block.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
+    rows = materialize(in_blocks(df, order[0], block_rows).withColumns({
+        "_end": F.lead(order[0]).over(block).isNull(),
+        **{f"_last_{c}": F.last(c, True).over(block.rowsBetween(*SO_FAR)) for c in cols},
+        **{f"_first_{c}": F.first(c, True).over(whole) for c in cols}}))
+    # one row per block tells what the blocks before and after it need
+    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(*BEFORE)
+    later = Window.partitionBy(key).orderBy(F.col(BLOCK).desc()).rowsBetween(*BEFORE)
+    ends = rows.filter("_end").select(
+        key, BLOCK, *[F.last(f"_last_{c}", True).over(earlier).alias(f"_before_{c}") for c in cols],
+        *[F.last(f"_first_{c}", True).over(later).alias(f"_after_{c}") for c in cols])
+    return rows.join(ends, [key, BLOCK]).withColumns({
+        c: F.coalesce(*[f"_{where}_{c}" for where in ("last", "before", "first", "after")]) for c in cols}).select(*df.columns)
 
 
 def blocked_rolling_features(df: DataFrame, signals: list[str], window: int = 30, key: str = "file_name",
                              order: list[str] = ("line_no", "reading_id"), keep: list[str] | None = None,
-                             block_rows: int = 1 << 20) -> DataFrame:
-    """:func:`rolling_features` for sources too long for one task.
-
-    Rows are windowed per (source, block of ``block_rows`` positions); the
-    last ``window - 1`` rows of each block are also sent to the next block as
-    context, so every frame is complete and the result is exactly that of the
-    per-source window.
-    """
-    if block_rows < window - 1:
-        raise ValueError("block_rows must be at least window - 1")
-    pos = row_positions(df, key, list(order), block_rows)
-    own = F.floor(F.col("_rank") / F.lit(block_rows)).cast("long")
-    tail = (F.col("_rank") % F.lit(block_rows)) >= F.lit(block_rows - (window - 1))
-    pos = pos.withColumn("_own", own).withColumn(
-        "_rb", F.explode(F.when(tail, F.array(own, own + 1)).otherwise(F.array(own))))
-    w = Window.partitionBy(key, "_rb").orderBy("_rank").rowsBetween(-(window - 1), 0)
-    cols: dict[str, Column] = {"_n": F.count(F.lit(1)).over(w)}
-    full = (F.col("_n") == window) & (F.col("_rb") == F.col("_own"))
+                             block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """:func:`rolling_features` for sources too long for one task: every block begins
+    with the last ``window - 1`` rows before it, so every frame is complete."""
+    order = list(order)
+    rows = with_recent_values(in_blocks(df, order[0], block_rows), key, order, signals, window - 1, rows=True)
+    w = Window.partitionBy(key, BLOCK).orderBy("_place", *order).rowsBetween(-(window - 1), 0)
+    cols: dict[str, Column] = {"_n": F.count("*").over(w)}
+    full = (F.col("_n") == window) & (F.col("_place") == 0)
     for s in signals:
         cols[f"{s}_mean"] = F.avg(s).over(w)
         cols[f"{s}_std"] = F.stddev_samp(s).over(w)
         cols[f"_c_{s}"] = F.count(s).over(w)
         full = full & (F.col(f"_c_{s}") == window)
-    out = pos.withColumns(cols).filter(full)
     feats = [c for s in signals for c in (f"{s}_mean", f"{s}_std")]
-    keep = list(keep) if keep is not None else [c for c in df.columns]
-    return out.select(*keep, *feats)
-
-
-def largest_source(df: DataFrame, key: str) -> int:
-    """Rows of the largest source (one small aggregate over the key column)."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
+    return rows.withColumns(cols).filter(full).select(*(df.columns if keep is None else keep), *feats)

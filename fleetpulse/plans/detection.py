@@ -9,6 +9,7 @@ from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import ROLLING_SIGNALS
 from fleetpulse.functions.time import utc_date
 from fleetpulse.operators import features as FT
+from fleetpulse.operators.blocks import BLOCK_ROWS
 from fleetpulse.operators.forest import Forest, score
 from fleetpulse.sources.bundles import load_detector
 from fleetpulse.sources.tables import clean_readings, read_table
@@ -16,17 +17,13 @@ from fleetpulse.sources.tables import clean_readings, read_table
 ROLLING_MODEL, POINTWISE_MODEL, WINDOW_MODEL = 1001, 1002, 1003
 
 
-# Files are windowed in blocks of so many rows, so that none has to fit one task.
-BLOCK_ROWS = 1 << 18
-
-
 def rolling_feature_rows(spark: SparkSession, tables_dir: str, signals: list[str] = ROLLING_SIGNALS,
                          window: int = 30, keep: list[str] | None = None,
                          block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Full-window rolling features of distinct readings in file order."""
     keep = keep or ["reading_id", "file_name", "line_no"]
-    df = clean_readings(spark, tables_dir, ordered=False)
-    return FT.blocked_rolling_features(df, signals, window, keep=keep, block_rows=block_rows)
+    df = clean_readings(spark, tables_dir, ordered=True, block_rows=block_rows)
+    return FT.blocked_rolling_features(df, signals, window, keep=keep)
 
 
 def rolling_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules as R
 from fleetpulse.functions.signals import (PANEL_SIGNALS, POINTWISE_SIGNALS, ROLLING_SIGNALS,
-                                          clamp_profile, clean_signal)
+                                          clamp_profile)
 from fleetpulse.functions.time import seconds_between, utc_date
+from fleetpulse.operators.blocks import BEFORE, BLOCK, carry_forward
+from fleetpulse.operators.features import order_by_time
 from fleetpulse.operators.quantiles import exact_medians, grouped_exact_quantile
-from fleetpulse.sources.tables import clean_readings, file_order, read_table
+from fleetpulse.session import materialize
+from fleetpulse.sources.tables import clean_columns, clean_readings, distinct_readings, read_table
 
 log = logging.getLogger(__name__)
 
@@ -20,14 +23,6 @@ SPEED_FACTOR = 1.60934
 SPEED_LIMIT = 260.0
 
 
-def _run() -> Window:
-    return file_order().rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _whole_file() -> Window:
-    return Window.partitionBy("file_name")
-
-
 def fix_speed_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, the 99th percentile speed rule and its outcome."""
     df = clean_readings(spark, tables_dir).filter(F.col("speed_kmh").isNotNull())
@@ -52,26 +47,19 @@ def standard_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     time, cleaned signals, the speed unit rule per file, ingest clamps, rows
     with no signal dropped, then ``seq`` by time within each file.
 
-    The per-file percentile comes from a bracket search that never holds a
-    whole file's values in one task; its one-row-per-file result joins back on
-    the file key the later ordering partitions by.
+    Neither the percentile nor the ordering holds a whole file in one task.
     """
     files = read_table(spark, tables_dir, "log_files").select("file_name").distinct()
     raw = read_table(spark, tables_dir, "readings").join(files, "file_name", "left_semi")
-    from fleetpulse.sources.tables import clean_columns, readings_in_file_order
-    df = clean_columns(readings_in_file_order(raw))
-    speeds = raw.select("reading_id", "file_name", clean_signal("speed_kmh").alias("speed_kmh")) \
-        .dropDuplicates(["reading_id"])
-    p99 = grouped_exact_quantile(speeds, ["file_name"], "speed_kmh", 0.99).select(
+    df = materialize(clean_columns(distinct_readings(raw)))
+    p99 = grouped_exact_quantile(df, ["file_name"], "speed_kmh", 0.99).select(
         "file_name", (F.col("quantile") > SPEED_LIMIT).alias("_rescale"))
     df = df.join(p99, "file_name", "left")
     df = df.withColumn("speed_kmh", F.when(F.coalesce("_rescale", F.lit(False)), F.col("speed_kmh") * SPEED_FACTOR)
                        .otherwise(F.col("speed_kmh"))).drop("_rescale")
     df = df.withColumns({s: clamp_profile("ingest", s) for s in PANEL_SIGNALS})
     df = df.dropna(how="all", subset=PANEL_SIGNALS)
-    seq = F.row_number().over(Window.partitionBy("file_name").orderBy(
-        F.col("ts").asc_nulls_last(), "line_no", "reading_id")).cast("long")
-    return df.select("vehicle_id", "file_name", seq.alias("seq"), "ts", *PANEL_SIGNALS, "label")
+    return order_by_time(df).select("vehicle_id", "file_name", "seq", "ts", *PANEL_SIGNALS, "label")
 
 
 def load_trip_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +89,6 @@ def impute_signal_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet-wide exact medians of train-clamped signals, with fill counts."""
     df = clean_readings(spark, tables_dir).select(
         *[clamp_profile("train", s).alias(s) for s in POINTWISE_SIGNALS])
-    from fleetpulse.session import materialize
     df = materialize(df)
     counts = df.agg(*[F.count(s).alias(f"v_{s}") for s in POINTWISE_SIGNALS],
                     F.count(F.lit(1)).alias("n")).first()
@@ -125,23 +112,25 @@ def align_signal_columns(spark: SparkSession, tables_dir: str, signals: list[str
                          min_present: int = 2) -> DataFrame:
     """Readings projected onto a model's signal list; absent signals as 0.0,
     files with fewer than ``min_present`` usable signals left out."""
-    df = clean_readings(spark, tables_dir, ordered=True)
-    present = {f"_p_{s}": (F.count(s).over(_whole_file()) > 0) for s in signals}
-    df = df.withColumns(present)
-    n_present = sum((F.col(f"_p_{s}").cast("int") for s in signals), F.lit(0))
-    df = df.withColumn("n_present", n_present.cast("int")).filter(F.col("n_present") >= min_present)
-    return df.select("reading_id", "file_name",
-                     *[F.when(F.col(f"_p_{s}"), F.col(s)).otherwise(F.lit(0.0)).alias(s) for s in signals],
-                     "n_present")
+    df = clean_readings(spark, tables_dir)
+    files = _signals_present(df, signals).filter(F.col("n_present") >= min_present)
+    files = files.select("file_name", "n_present", *[F.col(s).alias(f"_p_{s}") for s in signals])
+    return df.join(files, "file_name").select(
+        "reading_id", "file_name",
+        *[F.when(F.col(f"_p_{s}") > 0, F.col(s)).otherwise(F.lit(0.0)).alias(s) for s in signals], "n_present")
+
+
+def _signals_present(df: DataFrame, signals: list[str]) -> DataFrame:
+    """Per file, whether it has any value of each signal (1 or 0), and of how many."""
+    files = df.groupBy("file_name").agg(*[(F.count(s) > 0).cast("int").alias(s) for s in signals])
+    return files.withColumn("n_present", sum((F.col(s) for s in signals), F.lit(0)).cast("int"))
 
 
 def files_with_too_few_signals(spark: SparkSession, tables_dir: str, signals: list[str] = ROLLING_SIGNALS,
                                min_present: int = 2) -> DataFrame:
     """Files that :func:`align_signal_columns` leaves out, with their count."""
-    df = clean_readings(spark, tables_dir)
-    g = df.groupBy("file_name").agg(*[(F.count(s) > 0).cast("int").alias(s) for s in signals])
-    n = sum((F.col(s) for s in signals), F.lit(0))
-    return g.select("file_name", n.cast("int").alias("n_present")).filter(F.col("n_present") < min_present)
+    files = _signals_present(clean_readings(spark, tables_dir), signals)
+    return files.select("file_name", "n_present").filter(F.col("n_present") < min_present)
 
 
 def daily_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,18 +147,16 @@ def daily_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
              .filter(F.col("n_fired") > 0))
 
 
-def _runs(df: DataFrame, flag: str, run: str) -> DataFrame:
-    """Number maximal runs of consecutive rows (file order) where ``flag`` holds."""
-    prev = F.lag(flag).over(file_order())
-    start = F.col(flag) & ~F.coalesce(prev, F.lit(False))
-    return df.withColumn(run, F.sum(start.cast("int")).over(_run()))
+def _runs(df: DataFrame, flags: dict[str, Column]) -> DataFrame:
+    """Names the runs of consecutive rows (file order) where a flag holds by the last row before them where it doesn't."""
+    place = F.struct("line_no", "reading_id")
+    return carry_forward(df, "file_name", ["line_no", "reading_id"], {run: F.when(~flag, place) for run, flag in flags.items()})
 
 
 def overheat_episodes(spark: SparkSession, tables_dir: str, above: float = 110.0) -> DataFrame:
     """Runs of consecutive readings of a file with coolant above the limit."""
-    df = clean_readings(spark, tables_dir, ordered=True)
-    df = df.withColumn("_hot", F.coalesce(F.col("coolant_c") > above, F.lit(False)))
-    df = _runs(df, "_hot", "_run").filter("_hot")
+    hot = F.coalesce(F.col("coolant_c") > above, F.lit(False))
+    df = _runs(clean_readings(spark, tables_dir, ordered=True), {"_run": hot}).filter(hot)
     key = F.struct("line_no", "reading_id")
     return df.groupBy("file_name", "_run").agg(
         F.first("vehicle_id").alias("vehicle_id"),
@@ -182,31 +169,25 @@ def overheat_episodes(spark: SparkSession, tables_dir: str, above: float = 110.0
 def sensor_dropout_runs(spark: SparkSession, tables_dir: str, min_len: int = 10) -> DataFrame:
     """Runs of at least ``min_len`` consecutive missing readings of a signal
     that its file otherwise carries."""
-    df = clean_readings(spark, tables_dir, ordered=True)
-    cols = {}
-    for s in PANEL_SIGNALS:
-        cols[f"_n_{s}"] = F.col(s).isNull()
-        cols[f"_has_{s}"] = F.count(s).over(_whole_file()) > 0
-    df = df.withColumns(cols)
-    for s in PANEL_SIGNALS:
-        df = _runs(df, f"_n_{s}", f"_r_{s}")
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(s).alias("signal"), F.col(f"_n_{s}").alias("_null"), F.col(f"_has_{s}").alias("_has"),
-                 F.col(f"_r_{s}").alias("_run"))
-        for s in PANEL_SIGNALS]))
-    long = (df.select("file_name", "line_no", stacked.alias("_s")).select("file_name", "line_no", "_s.*")
-              .filter(F.col("_null") & F.col("_has")))
-    g = long.groupBy("file_name", "signal", "_run").agg(
-        F.min("line_no").alias("start_line"), F.max("line_no").alias("end_line"),
-        F.count(F.lit(1)).alias("n_readings"))
-    return g.filter(F.col("n_readings") >= min_len).drop("_run")
+    df = _runs(clean_readings(spark, tables_dir, ordered=True), {f"_r_{s}": F.col(s).isNull() for s in PANEL_SIGNALS})
+    missing = F.filter(F.array(*[
+        F.struct(F.lit(s).alias("signal"), F.col(s).isNull().alias("missing"), F.col(f"_r_{s}").alias("run"))
+        for s in PANEL_SIGNALS]), lambda x: x["missing"])
+    runs = df.select("file_name", "line_no", F.inline(missing)).groupBy("file_name", "signal", "run").agg(
+        F.min("line_no").alias("start_line"), F.max("line_no").alias("end_line"), F.count("*").alias("n_readings"))
+    present = _signals_present(clean_readings(spark, tables_dir), PANEL_SIGNALS).select("file_name", F.explode(F.array(*[
+        F.when(F.col(s) > 0, F.lit(s)) for s in PANEL_SIGNALS])).alias("signal"))
+    return runs.filter(F.col("n_readings") >= min_len).drop("run").join(present, ["file_name", "signal"], "left_semi")
 
 
 def time_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose time is earlier than a reading above them in the file."""
     df = clean_readings(spark, tables_dir, ordered=True).filter(F.col("ts").isNotNull())
-    before = F.max("ts").over(file_order().rowsBetween(Window.unboundedPreceding, -1))
-    df = df.withColumn("_prev_max", before).filter(F.col("_prev_max") > F.col("ts"))
+    latest = df.groupBy("file_name", BLOCK).agg(F.max("ts").alias("_max"))
+    earlier = Window.partitionBy("file_name").orderBy(BLOCK).rowsBetween(*BEFORE)
+    above = Window.partitionBy("file_name", BLOCK).orderBy("line_no", "reading_id").rowsBetween(*BEFORE)
+    df = df.join(latest.select("file_name", BLOCK, F.max("_max").over(earlier).alias("_max")), ["file_name", BLOCK])
+    df = df.withColumn("_prev_max", F.greatest(F.max("ts").over(above), "_max")).filter(F.col("_prev_max") > F.col("ts"))
     return df.select("reading_id", "file_name", "line_no", "ts",
                      seconds_between(F.col("_prev_max"), F.col("ts")).alias("lag_sec"))
 

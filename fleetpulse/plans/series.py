@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.signals import PANEL_SIGNALS, ROLLING_SIGNALS
 from fleetpulse.operators import features as FT
-from fleetpulse.operators.decode import carry_forward
-from fleetpulse.plans.detection import BLOCK_ROWS
+from fleetpulse.operators.blocks import BLOCK_ROWS, carry_forward
 from fleetpulse.session import materialize
 from fleetpulse.sources.tables import clean_readings
 
@@ -21,7 +20,7 @@ TIME_ORDER = ["ts", "line_no", "reading_id"]
 
 def order_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New per-file sequence numbers by parsed time, missing times last."""
-    df = clean_readings(spark, tables_dir, ordered=True)
+    df = clean_readings(spark, tables_dir).select("reading_id", "file_name", "ts", "line_no")
     return FT.order_by_time(df).select("reading_id", "file_name", "seq", "ts", "line_no")
 
 
@@ -29,8 +28,8 @@ def fuse_frames(spark: SparkSession, tables_dir: str, block_rows: int = BLOCK_RO
     """Each signal carries its last known value forward within its file.
 
     Files are scanned in blocks, so that none has to fit one task."""
-    fused = carry_forward(clean_readings(spark, tables_dir), "file_name", ["line_no", "reading_id"],
-                          {s: F.col(s) for s in PANEL_SIGNALS}, block_rows)
+    fused = carry_forward(clean_readings(spark, tables_dir, ordered=True, block_rows=block_rows), "file_name",
+                          ["line_no", "reading_id"], {s: F.col(s) for s in PANEL_SIGNALS})
     return fused.select("reading_id", "file_name", "line_no", "ts", *PANEL_SIGNALS)
 
 
@@ -59,6 +58,7 @@ def latest_per_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_samples(spark: SparkSession, tables_dir: str, n: int = 600) -> DataFrame:
     """The last ``n`` samples of each file with seconds since the file began."""
     df = clean_readings(spark, tables_dir, ordered=True).filter(F.col("ts").isNotNull())
+    df = df.select("file_name", *TIME_ORDER, "rpm", "speed_kmh", "coolant_c", "tps_pct")
     out = FT.recent_samples(df, n, order=TIME_ORDER)
     return out.select("file_name", F.col("rank").cast("int").alias("rank"), "reading_id", "t_rel_sec",
                       "rpm", "speed_kmh", "coolant_c", "tps_pct")

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.signals import PANEL_SIGNALS, clean_label, clean_signal
 from fleetpulse.functions.time import parse_logged_time
-
-def file_order() -> Window:
-    """File order of trip readings: line position, ties by reading id."""
-    return Window.partitionBy("file_name").orderBy("line_no", "reading_id")
+from fleetpulse.operators.blocks import BLOCK, BLOCK_ROWS, in_blocks
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,27 +30,25 @@ def distinct_readings(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["reading_id"])
 
 
-def readings_in_file_order(df: DataFrame) -> DataFrame:
-    """Distinct readings, partitioned by file and sorted in file order.
+def readings_in_blocks(df: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Distinct readings, partitioned by blocks of their file and sorted in file order.
 
     Copies of a reading are identical, so they sit next to each other in file
-    order and a ``lag`` over the same window spec removes them. Later windows
-    over :func:`file_order` then reuse this shuffle and sort: the whole per-file
-    chain costs one exchange instead of two (a separate ``dropDuplicates`` would
-    hash by ``reading_id`` first).
+    order and a ``lag`` removes them. Later windows over a block reuse this
+    shuffle and sort (a ``dropDuplicates`` would hash by ``reading_id`` first).
     """
-    prev = F.lag("reading_id").over(file_order())
-    return (df.withColumn("_prev_id", prev)
+    prev = F.lag("reading_id").over(Window.partitionBy("file_name", BLOCK).orderBy("line_no", "reading_id"))
+    return (in_blocks(df, "line_no", block_rows).withColumn("_prev_id", prev)
               .filter(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("reading_id")))
               .drop("_prev_id"))
 
 
-def clean_readings(spark: SparkSession, tables_dir: str, ordered: bool = False) -> DataFrame:
+def clean_readings(spark: SparkSession, tables_dir: str, ordered: bool = False,
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Distinct readings with parsed time, cleaned signals and clean labels.
 
-    ``ordered=True`` dedupes inside the per-file window (see
-    :func:`readings_in_file_order`) for jobs that work in file order.
+    ``ordered=True`` is for jobs that work in file order: rows come in blocks
+    (see :func:`readings_in_blocks`).
     """
     raw = read_table(spark, tables_dir, "readings")
-    dedup = readings_in_file_order(raw) if ordered else distinct_readings(raw)
-    return clean_columns(dedup)
+    return clean_columns(readings_in_blocks(raw, block_rows) if ordered else distinct_readings(raw))
