@@ -63,7 +63,7 @@ def with_recent_values(df: DataFrame, key: str, order: list[str], signals: list[
         F.sort_array(F.collect_list(F.when((F.col(s)["back"] <= n) & F.col(s)["v"].isNotNull(), F.col(s))), False).alias(s)
         for s in signals])
     ends = ends.select(key, BLOCK, *[F.transform(s, lambda x: x["v"]).alias(s) for s in signals])
-    schema = T.StructType([ends.schema[key], ends.schema[BLOCK], *[ends.schema[s] for s in signals]])
+    schema = T.StructType([ends.schema[key], ends.schema[BLOCK], *[T.StructField(s, T.ArrayType(T.DoubleType())) for s in signals]])
 
     def merged(blocks: pd.DataFrame) -> pd.DataFrame:
         """One row per block, with what the blocks before it end in."""
@@ -77,11 +77,9 @@ def with_recent_values(df: DataFrame, key: str, order: list[str], signals: list[
         return blocks
 
     before = ends.groupBy(key).applyInPandas(merged, schema)
-    places = before.select("*", F.explode(F.sequence(F.lit(-n), F.lit(-1))).alias("_place")).select(
-        key, BLOCK, "_place", *[F.get(s, F.size(s) + F.col("_place")).alias(s) for s in signals])
-    places = places.filter(F.coalesce(*signals).isNotNull())
-    if rows:
-        places = places.withColumns({s: F.nanvl(s, F.lit(None).cast("double")) for s in signals})
+    known = F.array_max(F.array(*map(F.size, signals)))
+    places = before.select("*", F.explode(F.when(known > 0, F.sequence(-known, F.lit(-1)))).alias("_place")).select(
+        key, BLOCK, "_place", *[F.nanvl(F.get(s, F.size(s) + F.col("_place")), F.lit(None).cast("double")).alias(s) for s in signals])
     return df.withColumn("_place", F.lit(0)).unionByName(places, allowMissingColumns=True)
 
 
