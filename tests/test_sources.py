@@ -29,6 +29,27 @@ def test_mixed_headers_are_read_per_layout(spark):
     assert df[2].ts is not None
 
 
+def test_long_files_are_numbered_over_byte_ranges(spark, caplog):
+    """Made-up files: one is read in many ranges, others are empty, blank or a link to nothing."""
+    d = tempfile.mkdtemp(prefix="fleetpulse-ranges-")
+    rows = [f"{i},{i % 7},\"{i % 5}\"" for i in range(3000)]
+    _write(d, "long.csv", "rpm,speed,coolant\r\n" + "\r\n\r\n".join(rows))
+    _write(d, "other one+2.csv", "speed;rpm\n5;6\n")
+    _write(d, "empty.csv", "")
+    _write(d, "blank.csv", " \n\n")
+    os.symlink(os.path.join(d, "nowhere"), os.path.join(d, "dead.csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_log_dir(spark, d).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    long = [(r.line_no, r.seq, r.rpm, r.coolant_c) for r in found if r.file_name == "long.csv"]
+    assert long == [(i + 1, i + 1, i, i % 5) for i in range(3000)]
+    assert [(r.line_no, r.rpm, r.speed_kmh) for r in found if r.file_name == "other one+2.csv"] == [(1, 6, 5)]
+    assert {"empty.csv", "blank.csv"} <= {message.split()[0] for message in caplog.messages}
+
+
 def test_empty_folder_gives_full_schema(spark):
     d = tempfile.mkdtemp(prefix="fleetpulse-logs-")
     out = read_log_dir(spark, d)
