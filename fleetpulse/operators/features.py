@@ -226,6 +226,7 @@ def hopping_windows(slots: DataFrame, signals: list[str], window_sec: float = 3.
     """
     win, step = int(window_sec * hz), int(step_sec * hz)
     period = int(1000 / hz)
+    slots = materialize(slots)
     s = slots.join(slots.groupBy(key).agg(F.max("pos").alias("_last")), key)
     k_lo = F.greatest(F.lit(0), F.ceil((F.col("pos") - F.lit(win - 1)) / F.lit(step)).cast("long"))
     k_hi = F.least(F.floor(F.col("pos") / F.lit(step)).cast("long"),
