@@ -16,18 +16,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tokens import byte_bpe_ids
 from fleetpulse.llm.words import portions
-from fleetpulse.session import materialize
+from fleetpulse.session import checkpoint_root, materialize, scratch_path
 
 CAPACITY = 1024
 #: Share of a sequence that the pieces of a full sequence may leave empty.
 SLACK = 1 / 64
 #: Sequence ids: the class above this bit, the sequence within the class below it.
 CLASS_BIT = 40
+#: The vocabulary has fewer entries than this, so ids are kept in 16 bits until a sequence is complete.
+MOST_IDS = 1 << 16
 
 
 def cut(length: int, capacity: int = CAPACITY, slack: float = SLACK) -> list[tuple[int, int, int]]:
@@ -60,20 +62,35 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None, capacity
             rows = []
             for doc_id, begin, end in zip(batch["doc_id"].to_pylist(), starts.tolist(), starts[1:].tolist()):
                 codes = ids[begin:end].tobytes() + bytes(4)
+                short = np.frombuffer(codes, "<u4").astype("<u2").view("<i2") if keep_ids else None
                 for start, size, per_sequence in cut(end - begin + 1, capacity, slack):
                     part = codes[4 * start: 4 * (start + size)]
                     rows.append((doc_id, start, size, zlib.crc32(part), end - begin + 1, per_sequence, worker,
-                                 seats[per_sequence], *([np.frombuffer(part, "<i4")] if keep_ids else [])))
+                                 seats[per_sequence], *([short[start: start + size]] if keep_ids else [])))
                     seats[per_sequence] += 1
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-              "per_sequence long, worker long, seat long" + ", ids array<int>" * keep_ids)
+              "per_sequence long, worker long, seat long" + ", ids array<short>" * keep_ids)
     names = [column.split()[0] for column in schema.split(", ")]
-    types = [pa.int64()] * 8 + [pa.list_(pa.int32())] * keep_ids
+    types = [pa.int64()] * 8 + [pa.list_(pa.int16())] * keep_ids
     return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
+def whole_ids(column: str | Column) -> Column:
+    """Token ids from their 16 bits, which Spark reads as signed numbers."""
+    return F.transform(column, lambda i: i.cast("int").bitwiseAND(MOST_IDS - 1))
+
+
+def stored(pieces: DataFrame) -> DataFrame:
+    """The pieces in a compressed table of the shared folder, if the session names one."""
+    if not checkpoint_root(pieces.sparkSession):
+        return materialize(pieces)
+    path = scratch_path(pieces.sparkSession, "pieces")
+    pieces.write.parquet(path)
+    return pieces.sparkSession.read.parquet(path)
+
+
 def fit_rest(capacity: int):
     """Best fit, longest first, for the pieces that fill no sequence of their class."""
 
@@ -101,7 +118,7 @@ def placed_pieces(docs: DataFrame, tokenizer_dir: str | None, capacity: int, sla
     At most k - 1 pieces of each class k fill no sequence of their own. Their
     number depends on the capacity alone, and one task fits them together.
     """
-    pieces = materialize(tokenized_pieces(docs, tokenizer_dir, capacity, slack, keep_ids))
+    pieces = stored(tokenized_pieces(docs, tokenizer_dir, capacity, slack, keep_ids))
     by_class = Window.partitionBy("per_sequence")
     seated = (pieces.groupBy("per_sequence", "worker").agg(F.count("*").alias("n"))
               .withColumn("before", F.sum("n").over(by_class.orderBy("worker")) - F.col("n"))
@@ -131,7 +148,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPA
     token, and a repeated row is packed each time. An empty table gives no rows.
     """
     full, fitted = placed_pieces(docs, tokenizer_dir, capacity, slack, keep_ids)
-    return full.unionByName(fitted)
+    packed = full.unionByName(fitted)
+    return packed.withColumn("ids", whole_ids("ids")) if keep_ids else packed
 
 
 def sequences(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,
@@ -141,7 +159,7 @@ def sequences(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int =
     def assembled(placed: DataFrame) -> DataFrame:
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "doc_tokens", "ids")))
         return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-            "sequence_id", F.flatten(F.col("parts.ids")).alias("ids"),
+            "sequence_id", whole_ids(F.flatten(F.col("parts.ids"))).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"))
 
     full, fitted = placed_pieces(docs, tokenizer_dir, capacity, slack, keep_ids=True)
