@@ -9,15 +9,15 @@ from fleetpulse.session import materialize
 
 
 def _hung(edges: DataFrame, larger: bool) -> DataFrame:
-    """Hang each node's neighbours on the smallest node in sight: the larger ones, or the rest with the node."""
-    both = edges.select("a", "b")
-    if larger:
-        both = both.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    linked = both.join(least, "a")
+    """Hang each node's larger neighbours, or the smaller ones and the node, on the smallest node in sight.
+
+    Links go from the larger id `a` to the smaller id `b`.
+    """
+    least = edges.groupBy("a").agg(F.min("b").alias("low"))
     if larger:
-        return linked.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-    return (linked.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        return (edges.join(least.withColumnRenamed("a", "b"), "b", "left")
+                .select("a", F.coalesce("low", "b").alias("b")).distinct())
+    return (edges.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(least.select("a", F.col("low").alias("b"))).filter("a <> b").distinct())
 
 

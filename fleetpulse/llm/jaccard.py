@@ -25,10 +25,12 @@ from fleetpulse.llm.components import components
 from fleetpulse.llm.words import portions, split_words
 from fleetpulse.session import materialize
 
-#: Shingles whose keys one task groups (about 50 MB), and documents that one task compares with each other.
-SHINGLES_PER_TASK, DOCS_PER_TASK = 6_000_000, 1_500
-#: Texts of the sample that tells common shingles, how many of them must have one, and most shingles kept.
-SAMPLE_DOCS, SAMPLE_TIMES, MOST_COMMON = 10_000, 4, 500_000
+#: Shingles whose keys one task groups or compares (about 50 MB).
+SHINGLES_PER_TASK = 6_000_000
+#: Documents, and shingles of them, in a block whose documents are compared with each other at once.
+DOCS_PER_BLOCK, SHINGLES_PER_BLOCK = 1_500, 2_000_000
+#: Shingles counted together, how often a common one is seen repeated there in all, and most of them kept.
+COUNTED, COMMON_TIMES, MOST_COMMON = 2_000_000, 8, 1_000_000
 #: Slots of the table that tells which documents are surely not needed for comparing.
 SLOTS = 1 << 20
 #: Buckets of a signature, and sets below a leaf of the tree.
@@ -133,20 +135,50 @@ def linked_to_first(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.n
     return pairs[:, 0], pairs[:, 1], firsts
 
 
-def common_shingles(docs: DataFrame, n: int, rows: int) -> np.ndarray:
-    """Sorted hashes of shingles that occur in several texts of a bounded sample.
-
-    They only save work: results are the same with any choice.
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links as one from every id to the smallest that they lead to."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a):]
+    first = np.arange(len(ids))
+    while len(a):
+        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+        while not np.array_equal(first, first[first]):
+            first = first[first]
+        apart = first[a] != first[b]
+        a, b = a[apart], b[apart]
+    moved = first != np.arange(len(ids))
+    return ids[moved], ids[first[moved]]
+
+
+def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
+    """Sorted hashes of shingles that many texts have.
+
+    All texts are counted, some thousand at a time; only shingles that occur twice
+    among those are passed on. One that f texts have is thereby seen in about f * f
+    divided by the number of such portions, so that the least f found grows with
+    the square root of the table. They only save work: results are the same with
+    any choice.
     """
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            yield pa.RecordBatch.from_pydict({"shingles": pa.array([s.view(np.int64) for s in shingle_sets(batch["text"], n)],
-                                                                   pa.list_(pa.int64()))})
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            shingles, times = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(shingles[times > 1].view(np.int64)), pa.array(times[times > 1])],
+                                              ["shingle", "times"])
 
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(n)), F.lit(1 + rows // SAMPLE_DOCS)) == 0)
-    found = (sample.select("text").mapInArrow(shingled, "shingles array<long>").select(F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count("*").alias("times")).filter(F.col("times") >= SAMPLE_TIMES)
+        held, size = [], 0
+        for batch in portions(batches):
+            for found in shingle_sets(batch["text"], n):
+                held.append(found)
+                size += len(found)
+                if size >= COUNTED:
+                    yield counted()
+                    held, size = [], 0
+        if held:
+            yield counted()
+
+    found = (docs.select("text").mapInArrow(repeated, "shingle long, times long")
+             .groupBy("shingle").agg(F.sum("times").alias("times")).filter(F.col("times") >= COMMON_TIMES)
              .orderBy(F.desc("times"), "shingle").limit(MOST_COMMON).select("shingle").toPandas())
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -169,6 +201,7 @@ def candidate_links(docs: DataFrame, n: int, percent: int, tasks: int, common: n
             if not len(keys):
                 continue
             a, b, firsts = linked_to_first(keys, ids)
+            a, b = forest(a, b)
             keys, ids = keys[firsts], ids[firsts]
             task = (keys % np.uint64(tasks)).astype(np.int64)
             order = np.argsort(task, kind="stable")
@@ -181,8 +214,8 @@ def candidate_links(docs: DataFrame, n: int, percent: int, tasks: int, common: n
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         parts = {c: np.frombuffer(b"".join(rows[c]), "<u8" if c == "keys" else "<i8") for c in ("keys", "ids", "a", "b")}
         a, b, _ = linked_to_first(parts["keys"], parts["ids"])
-        pairs = np.unique(np.stack([np.concatenate([a, parts["a"]]), np.concatenate([b, parts["b"]])], 1), axis=0)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+        a, b = forest(np.concatenate([a, parts["a"]]), np.concatenate([b, parts["b"]]))
+        return pd.DataFrame({"a": a, "b": b})
 
     dealt_out = docs.mapInArrow(dealt, "task long, keys binary, ids binary, a binary, b binary")
     return dealt_out.groupBy("task").applyInPandas(linked, "a long, b long")
@@ -264,44 +297,47 @@ def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def verified_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int, tasks: int) -> DataFrame:
+def verified_links(docs: DataFrame, chosen: DataFrame, n: int, percent: int) -> DataFrame:
     """(a, b): links that connect all similar documents within each group of `chosen` (doc_id, n_shingles, cluster)."""
     # linked sets are in the same or the next class of sizes, so a large group is cut into two classes at a time
     width = math.log(100 / percent) * 1.001 + 0.001
     size_class = F.floor(F.log("n_shingles") / width)
-    large = chosen.groupBy("cluster").agg((F.count("*") > DOCS_PER_TASK).alias("large"))
+    blocks = F.ceil(F.greatest(F.count("*") / DOCS_PER_BLOCK, F.sum("n_shingles") / SHINGLES_PER_BLOCK)).cast("int")
+    large = chosen.groupBy("cluster").agg((blocks > 1).alias("large"))
     parts = F.when(F.col("large"), F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0).cast("long")))
     chosen = (chosen.join(large, "cluster").withColumn("part", F.explode(parts))
-              .select("doc_id", F.xxhash64("cluster", "part").alias("cluster")))
-    sizes = chosen.groupBy("cluster").agg(F.ceil(F.count("*") / DOCS_PER_TASK).cast("int").alias("blocks"))
+              .select("doc_id", "n_shingles", F.xxhash64("cluster", "part").alias("cluster")))
+    sizes = chosen.groupBy("cluster").agg(blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # what is still large is compared block by block; each document goes with every block
-    placed = (chosen.join(sizes, "cluster").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .filter("blocks = 1 or own <> other")
-              .select("doc_id", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
+    placed = materialize(
+        chosen.join(sizes, "cluster").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .filter("blocks = 1 or own <> other")
+        .select("doc_id", "n_shingles", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("pair")))
+    total = placed.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * total // SHINGLES_PER_TASK)
 
     # texts that no group needs are left behind before the shuffle
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("slot")
     needed = np.zeros(SLOTS, bool)
-    needed[chosen.select(slot).distinct().toPandas()["slot"].to_numpy(int)] = True
+    needed[placed.select(slot).distinct().toPandas()["slot"].to_numpy(int)] = True
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            batch = batch.filter(pa.array(needed[batch["slot"].to_numpy()]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], n)], pa.binary())],
-                ["doc_id", "shingles"])
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(needed[batch["slot"].to_numpy()])).select(["doc_id", "text"])
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         out = [(np.array([], int), np.array([], int))]
         for _, group in rows.sort_values("doc_id").groupby("pair"):
             ids = group["doc_id"].to_numpy()
-            first = ids[similar_groups([np.frombuffer(s, "<u8") for s in group["shingles"]], percent)]
+            first = ids[similar_groups(list(shingle_sets(pa.array(group["text"], pa.large_string()), n)), percent)]
             out.append((ids[ids != first], first[ids != first]))
         return pd.DataFrame({"a": np.concatenate([a for a, _ in out]), "b": np.concatenate([b for _, b in out])})
 
-    return (docs.select("doc_id", "text", slot).mapInArrow(shingled, "doc_id long, shingles binary").join(placed, "doc_id")
+    # texts take less room in a shuffle than the hashes of their shingles
+    return (docs.select("doc_id", "text", slot).mapInArrow(compared, "doc_id long, text string")
+            .join(placed.drop("n_shingles"), "doc_id")
             .withColumn("task", F.pmod("pair", F.lit(tasks))).groupBy("task").applyInPandas(linked, "a long, b long"))
 
 
@@ -323,11 +359,11 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                                              ["doc_id", "n_shingles", "content"])
 
     found = materialize(docs.mapInArrow(described, "doc_id long, n_shingles long, content long"))
-    total, rows = found.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
+    total = found.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     least = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = docs.filter("doc_id is not null")
     clusters = components(candidate_links(named, n, percent, max(least, total // SHINGLES_PER_TASK),
-                                          common_shingles(named, n, rows)))
+                                          common_shingles(named, n)))
     # of documents with the same set, one is compared for all
     members = (found.join(clusters.withColumnRenamed("id", "doc_id"), "doc_id")
                .withColumnRenamed("component", "cluster"))
@@ -335,7 +371,7 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     copies = members.join(alike, ["cluster", "n_shingles", "content"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     several = alike.groupBy("cluster").agg(F.count("*").alias("n")).filter("n > 1").select("cluster")
     chosen = materialize(alike.join(several, "cluster", "left_semi").select(F.col("first").alias("doc_id"), "n_shingles", "cluster"))
-    links = verified_links(named, chosen, n, percent, least)
+    links = verified_links(named, chosen, n, percent)
     classes = components(links.union(copies)).withColumnRenamed("id", "doc_id")
     return (found.join(classes, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts taken together: bounds the memory of a task.
-ROWS, CHARS = 2_000, 5_000_000
+ROWS, CHARS = 2_000, 3_000_000
 
 
 class Words(NamedTuple):

@@ -111,13 +111,13 @@ def test_linked_sets_share_a_key(size, seed, percent):
 
 
 def test_large_groups_are_compared_in_parts_without_losing_links(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "DOCS_PER_TASK", 3)
+    monkeypatch.setattr(jaccard, "DOCS_PER_BLOCK", 3)
     words = sentence(5, 3).split() + [f"w{i}" for i in range(60)]
     sizes = list(range(20, 61, 2))
     texts = spark.createDataFrame([(i, " ".join(words[:size])) for i, size in enumerate(sizes)], "doc_id long, text string")
     chosen = texts.select("doc_id", (jaccard.F.size(jaccard.F.split("text", " ")) - 2).cast("long").alias("n_shingles"),
                           jaccard.F.lit(1).alias("cluster"))
-    links = jaccard.components(jaccard.verified_links(texts, chosen, 3, 80, 4)).collect()
+    links = jaccard.components(jaccard.verified_links(texts, chosen, 3, 80)).collect()
     # each text begins the next one, so a link depends on their sizes alone
     first = list(range(len(sizes)))
     for i in range(1, len(sizes)):
@@ -253,3 +253,14 @@ def test_a_rare_language_is_in_the_model(spark, monkeypatch):
     fertility.quality_rules, packing.pack, jaccard.jaccard_classes, maxent.score, pieces.encode])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40))
+def test_a_forest_connects_what_the_links_connect(links):
+    first = {i: i for link in links for i in link}
+    for a, b in links:
+        low, high = sorted((first[a], first[b]))
+        first = {i: low if p == high else p for i, p in first.items()}
+    ends = np.array(links, int).reshape(-1, 2)
+    a, b = jaccard.forest(ends[:, 0], ends[:, 1])
+    assert dict(zip(a.tolist(), b.tolist())) == {i: p for i, p in first.items() if i != p}
