@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.storage import stored
 from fleetpulse.llm.tokens import byte_bpe_ids
 from fleetpulse.llm.words import portions
-from fleetpulse.session import checkpoint_root, materialize, scratch_path
 
 CAPACITY = 1024
 #: Share of a sequence that the pieces of a full sequence may leave empty.
@@ -82,15 +82,6 @@ def whole_ids(column: str | Column) -> Column:
     return F.transform(column, lambda i: i.cast("int").bitwiseAND(MOST_IDS - 1))
 
 
-def stored(pieces: DataFrame) -> DataFrame:
-    """The pieces in a compressed table of the shared folder, if the session names one."""
-    if not checkpoint_root(pieces.sparkSession):
-        return materialize(pieces)
-    path = scratch_path(pieces.sparkSession, "pieces")
-    pieces.write.parquet(path)
-    return pieces.sparkSession.read.parquet(path)
-
-
 def fit_rest(capacity: int):
     """Best fit, longest first, for the pieces that fill no sequence of their class."""
 
@@ -118,7 +109,7 @@ def placed_pieces(docs: DataFrame, tokenizer_dir: str | None, capacity: int, sla
     At most k - 1 pieces of each class k fill no sequence of their own. Their
     number depends on the capacity alone, and one task fits them together.
     """
-    pieces = stored(tokenized_pieces(docs, tokenizer_dir, capacity, slack, keep_ids))
+    pieces = stored(tokenized_pieces(docs, tokenizer_dir, capacity, slack, keep_ids), "pieces")
     by_class = Window.partitionBy("per_sequence")
     seated = (pieces.groupBy("per_sequence", "worker").agg(F.count("*").alias("n"))
               .withColumn("before", F.sum("n").over(by_class.orderBy("worker")) - F.col("n"))

@@ -1,0 +1,16 @@
+"""Compressed tables that one run stores for its own later steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fleetpulse.session import checkpoint_root, materialize, scratch_path
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, computed once, in a Parquet table of the shared folder if the session names one."""
+    if not checkpoint_root(rows.sparkSession):
+        return materialize(rows)
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

@@ -264,3 +264,26 @@ def test_a_forest_connects_what_the_links_connect(links):
     ends = np.array(links, int).reshape(-1, 2)
     a, b = jaccard.forest(ends[:, 0], ends[:, 1])
     assert dict(zip(a.tolist(), b.tolist())) == {i: p for i, p in first.items() if i != p}
+
+
+def test_texts_unlike_others_of_their_language_are_rejected(spark):
+    many = [one + " " + other for one in WORDS for other in ("table", "green", "seven", "river", "cloud", "paper", "north")]
+    many += ["small window", "open letter", "music school", "winter garden", "simple question", "summer evening"] * 20
+
+    def varied(seed):
+        return " ".join(np.random.default_rng(seed).choice(many, 100))
+
+    # made-up debris: every third word is a code that takes many tokens
+    debris = [" ".join(w if i % 3 else f"x{i * 7919 % 1000}q" for i, w in enumerate(varied(1000 + k).split())) for k in range(5)]
+    rows = [(i, varied(i), "en", i) for i in range(300)] + [(300 + i, text, "en", i) for i, text in enumerate(debris)]
+    rows += [(None, debris[0], "it", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, measures int").repartition(4)
+    found = fertility.quality_rules(table).collect()
+    assert len(found) == len(rows)
+    by_id = {r.doc_id: r for r in found}
+    assert not any(by_id[i].base_failed or by_id[i].kept for i in range(300, 305))
+    assert by_id[None].kept  # too few texts of its language to tell what is usual
+    assert sum(by_id[i].kept for i in range(300)) >= 0.97 * sum(not by_id[i].base_failed for i in range(300)) > 0
+    kept = fertility.keep_good(table)
+    assert kept.columns == table.columns
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(r.doc_id or -1 for r in found if r.kept)
