@@ -20,7 +20,9 @@ PATCH, IMAGE_TOKENS, AUDIO_TOKENS, PAGE_TOKENS = 14, 256, 25, 512
 
 
 def escape(text: Column) -> Column:
-    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """The text without control strings, also where the text before it ends in `<`."""
+    marked = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.when(marked.startswith("|"), F.concat(F.lit("\\"), marked)).otherwise(marked)
 
 
 def unescape(text: Column) -> Column:

@@ -21,7 +21,7 @@ def fertility_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document's tokens are in the stored training sequences."""
     path = scratch_path(spark, "sequences")
-    packing.sequences(table(spark, tables_dir, "documents")).write.parquet(path)
+    packing.sequences(table(spark, tables_dir, "documents")).write.option("compression", "zstd").parquet(path)
     return packing.contents(spark.read.parquet(path))
 
 

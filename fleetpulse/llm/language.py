@@ -30,8 +30,9 @@ SAMPLE_ROWS = 4_000
 TRIGRAM_WEIGHT = 0.2
 #: Pages that a prior of a wider scope counts for, and smoothing of the sums.
 PRIOR_PAGES, SMOOTHING = 5.0, 1.0
-UNSEEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", re.S | re.I)
-DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", re.I)
+#: What a reader doesn't see. What is never closed ends with the page, so that each character is read about once.
+UNSEEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*>|&#?\w+;", re.S | re.I)
+DECLARED = re.compile(r"<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]{2,3})\b", re.I)
 HOST = re.compile(r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", re.I)
 
 

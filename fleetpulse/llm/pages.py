@@ -10,6 +10,7 @@ and its blocks are the text. An <article> or <main> element need only hold most
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -48,6 +49,7 @@ class PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, beside the article, container
+        self.times_open: Counter[str] = Counter()
         self.parents, self.kinds = [0], [""]
         self.blocks: list[tuple[str, int, int, bool, int]] = []
         self.text: list[str] = []
@@ -63,8 +65,11 @@ class PageParser(HTMLParser):
         self.tags = self.linked = 0
 
     def end_open(self, tag: str, *until: str) -> None:
+        if not self.times_open[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
+                self.times_open.subtract(name for name, _, _ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in until:
@@ -89,12 +94,13 @@ class PageParser(HTMLParser):
             self.kinds.append(tag)
             container = len(self.parents) - 1
         self.open.append((tag, beside, container))
+        self.times_open[tag] += 1
         self.in_link |= tag == "a"
         if tag in HEADINGS:
             self.heading = int(tag[1])
 
     def in_article(self) -> bool:
-        return any(tag in ("article", "main") for tag, _, _ in self.open)
+        return bool(self.times_open["article"] or self.times_open["main"])
 
     def named_beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "main", "article"):

@@ -12,5 +12,5 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     if not checkpoint_root(rows.sparkSession):
         return materialize(rows)
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)

@@ -1,6 +1,7 @@
 """Operators on small tables made up for the tests, against plain Python."""
 
 import os
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -287,3 +288,24 @@ def test_texts_unlike_others_of_their_language_are_rejected(spark):
     kept = fertility.keep_good(table)
     assert kept.columns == table.columns
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(r.doc_id or -1 for r in found if r.kept)
+
+
+def test_parts_together_form_no_control_string(spark):
+    # made-up turn whose parts would end it if they were joined as they are
+    parts = [("text", text, None, None, None, None, None) for text in ("a<", "", "|end|>b", "<|text", "|>")]
+    made = chat.format_conversations(spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id int, turn int, role string, parts array<{chat.PART}>"))
+    row = made.select(chat.read_turns(made.formatted).alias("turns"), chat.learned_text(made.formatted, made.loss_spans).alias("learned")).first()
+    assert [(t.role, t.text) for t in row.turns] == [("assistant", "a<|end|>b<|text|>")]
+    assert row.learned == "a<|end|>b<|text|>"
+
+
+@pytest.mark.parametrize("html", ["<" * 100_000, "<!--" * 20_000, "<html " * 20_000, "<script>" * 20_000, "<b>" * 20_000 + "</i>" * 20_000])
+def test_broken_markup_takes_time_in_proportion(html):
+    start = time.process_time()
+    language.UNSEEN.sub(" ", html)
+    language.DECLARED.search(html)
+    parser = pages.PageParser()
+    if "<b>" in html:
+        parser.feed(html)
+        parser.close()
+    assert time.process_time() - start < 3
