@@ -193,6 +193,21 @@ def test_search_finds_what_brute_force_finds(spark):
     assert {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("size", [1e6, 1e9])
+def test_large_scores_are_exact(spark, size):
+    rng = np.random.default_rng(5)
+    vectors = np.floor(256 * rng.normal(size=(300, 16)) * size)
+    rows = [(i, (vector / 256).tolist()) for i, vector in enumerate(vectors)]
+    found = search.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    whole = [[int(x) for x in vector] for vector in vectors]
+    largest, expected = 2 ** 63 - 1, []
+    for query in range(0, 300, 50):
+        scores = [(max(-largest, min(largest, sum(a * b for a, b in zip(whole[query], other)))), -i)
+                  for i, other in enumerate(whole) if i != query]
+        expected += [(query, rank, -i, score) for rank, (score, i) in enumerate(sorted(scores, reverse=True)[:5], 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_ratings_are_learned(spark, docs):
     texts = [(i, sentence(i, 60) + (" dreadful" * 2 if i % 2 else ""), None, None, None) for i in range(400)]
     table = spark.createDataFrame(texts, DOCS)
