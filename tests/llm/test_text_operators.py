@@ -111,6 +111,26 @@ def test_linked_sets_share_a_key(size, seed, percent):
         assert np.intersect1d(jaccard.segment_keys(one, classes, common), jaccard.segment_keys(other, classes, common)).size
 
 
+def test_texts_that_share_few_shingles_rarely_share_a_key():
+    rng = np.random.default_rng(1)
+    # each passage of 10 shingles is in 6 of 600 sets of 300
+    passages = rng.integers(0, 1 << 64, (600, 10), np.uint64)
+    places = rng.permutation(np.repeat(np.arange(600), 6)).reshape(600, 6)
+    classes = jaccard.SizeClasses(80)
+    keys = [jaccard.segment_keys(np.unique(np.append(passages[own], rng.integers(0, 1 << 64, 240, np.uint64))), classes, passages[0, :0])
+            for own in places]
+    a, b, _ = jaccard.linked_to_first(np.concatenate(keys), np.repeat(np.arange(600), [len(k) for k in keys]))
+    assert len(a) < 600
+
+
+def test_keys_of_a_set_reach_few_tasks(monkeypatch):
+    monkeypatch.setattr(jaccard, "KEYS_PER_TASK", 10_000)
+    classes = jaccard.SizeClasses(80)
+    tasks = classes.tasks({size: 10 for size in range(20, 1000)})
+    used = np.diff(tasks)[[classes.of(300), classes.of(300) + 1]].sum()
+    assert 2 < used < np.diff(tasks)[:classes.of(1000) + 1].sum() / 3
+
+
 def test_large_groups_are_compared_in_parts_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "DOCS_PER_BLOCK", 3)
     words = sentence(5, 3).split() + [f"w{i}" for i in range(60)]
