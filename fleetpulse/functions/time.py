@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,3})?)$"
+_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,3})?$"
 _EPOCH = r"^[0-9]+$"
 _LAST_SECOND = 253_402_300_799  # of the year 9999
 
@@ -21,13 +21,12 @@ def parse_logged_time(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     t = F.trim(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _CLOCK, i)
+    def part(start: int, length: int, kind: str = "int") -> Column:
+        return F.substring(t, start, length).try_cast(kind)
 
-    clock = F.try_make_timestamp(
-        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"),
-        part(6).try_cast("decimal(16,6)"), F.lit("UTC"))
+    # the pattern fixes where each part stands
+    clock = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                 part(18, 6, "decimal(16,6)"), F.lit("UTC"))
     seconds = t.try_cast("bigint")
     epoch = F.when(seconds <= _LAST_SECOND, F.timestamp_seconds(F.least(seconds, F.lit(_LAST_SECOND))))
     return (F.when(t.rlike(_CLOCK), clock)

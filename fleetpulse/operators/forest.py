@@ -27,6 +27,9 @@ EULER_GAMMA = 0.5772156649
 # Largest tree sample size accepted when broadcasting a forest.
 MAX_SAMPLE_SIZE = 1 << 16
 
+#: Rows that walk the trees together.
+ROWS_AT_ONCE = 256
+
 NODE_SCHEMA = T.StructType([
     T.StructField("tree", T.IntegerType()), T.StructField("node", T.IntegerType()),
     T.StructField("depth", T.IntegerType()), T.StructField("feature", T.IntegerType()),
@@ -126,22 +129,28 @@ def forest_from_nodes(meta: dict, nodes: pd.DataFrame) -> Forest:
 
 
 def raw_scores(arr: dict, x: np.ndarray) -> np.ndarray:
-    """-2^(-mean path length / c(psi)) for each row of the unscaled matrix ``x``."""
+    """-2^(-mean path length / c(psi)) for each row of the unscaled matrix ``x``.
+
+    All trees are walked together, some rows at a time so that their places stay in the
+    processor's cache. A leaf leads to itself, so that no row has to be looked at apart.
+    """
     z = (x - arr["mean"]) / arr["scale"]
-    feat, thr, left, right = arr["feature"], arr["threshold"], arr["left"], arr["right"]
-    n_trees = feat.shape[0]
-    tree_ix = np.arange(n_trees)[:, None]
-    node = np.zeros((n_trees, z.shape[0]), np.int32)
-    zt = z.T
-    for _ in range(arr["max_depth"] + 1):
-        f = feat[tree_ix, node]
-        split = f >= 0
-        if not split.any():
-            break
-        v = np.take_along_axis(zt, np.where(split, f, 0), axis=0)
-        nxt = np.where(v <= thr[tree_ix, node], left[tree_ix, node], right[tree_ix, node])
-        node = np.where(split, nxt, node)
-    mean_h = arr["leaf_h"][tree_ix, node].mean(axis=0)
+    n_trees, width = arr["feature"].shape
+    own = np.arange(n_trees * width).reshape(n_trees, width)
+    split = arr["feature"] >= 0
+    feature = np.where(split, arr["feature"], 0).ravel().astype(np.intp)
+    threshold = arr["threshold"].ravel()
+    first = own[:, :1]
+    ways = np.stack([np.where(split, first + arr[side], own) for side in ("right", "left")], -1).ravel().astype(np.intp)
+    leaf_h, mean_h = arr["leaf_h"].ravel(), np.empty(len(z))
+    for start in range(0, len(z), ROWS_AT_ONCE):
+        part = z[start: start + ROWS_AT_ONCE]
+        values, rows = part.ravel(), np.arange(len(part)) * part.shape[1]
+        node = np.repeat(first, len(part), axis=1)
+        for _ in range(arr["max_depth"]):
+            value = values.take(feature.take(node) + rows)
+            node = ways.take(2 * node + (value <= threshold.take(node)))
+        mean_h[start: start + ROWS_AT_ONCE] = leaf_h.take(node).mean(axis=0)
     c_psi = arr["c_psi"] if arr["c_psi"] > 0 else 1.0
     return -np.power(2.0, -mean_h / c_psi)
 
