@@ -18,6 +18,9 @@ BLOCK_ROWS = 1 << 16
 BEFORE = (Window.unboundedPreceding, -1)
 SO_FAR = (Window.unboundedPreceding, 0)
 
+#: Rows that a task of ordered work gets, on average.
+TASK_ROWS = 1 << 18
+
 
 def in_blocks(df: DataFrame, lead: str | Column, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``df`` with its block; rows that have one keep it, and their shuffle by it."""
@@ -25,6 +28,14 @@ def in_blocks(df: DataFrame, lead: str | Column, block_rows: int = BLOCK_ROWS) -
     return df if BLOCK in df.columns else df.withColumn(BLOCK, F.floor(lead / F.lit(block_rows)).cast("long"))
 
 
+def dealt(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df``, which has about ``rows`` rows, with each block of a source in one task.
+
+    There are as many tasks as the rows need, so that what a task sorts stays the same however large the table."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(2 * cores, rows // TASK_ROWS + 1), key, BLOCK)
+
+
 def carry_forward(df: DataFrame, key: str, order: str | list[str], cols: dict[str, Column],
                   block_size: int = BLOCK_ROWS, backward: bool = False) -> DataFrame:
     """For each row, the latest non-null value of each expression in ``cols`` at or before it within
@@ -80,7 +91,7 @@ def with_recent_values(df: DataFrame, key: str, order: list[str], signals: list[
     known = F.array_max(F.array(*map(F.size, signals)))
     places = before.select("*", F.explode(F.when(known > 0, F.sequence(-known, F.lit(-1)))).alias("_place")).select(
         key, BLOCK, "_place", *[F.nanvl(F.get(s, F.size(s) + F.col("_place")), F.lit(None).cast("double")).alias(s) for s in signals])
-    return df.withColumn("_place", F.lit(0)).unionByName(places, allowMissingColumns=True)
+    return dealt(df.withColumn("_place", F.lit(0)).unionByName(places, allowMissingColumns=True), key, df.count())
 
 
 def numbered(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:

@@ -8,19 +8,26 @@ inside it; nothing crosses sources. Ordered work runs in blocks of a source
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetpulse.functions.time import seconds_between
-from fleetpulse.operators.blocks import (BEFORE, BLOCK, BLOCK_ROWS, SO_FAR, carry_forward, in_blocks, numbered,
+from fleetpulse.operators.blocks import (BEFORE, BLOCK, BLOCK_ROWS, SO_FAR, carry_forward, dealt, in_blocks, numbered,
                                          with_recent_values)
-from fleetpulse.session import materialize
+from fleetpulse.session import materialize, stored
 
 UNBOUNDED = Window.unboundedPreceding
 
 #: Seconds of a source in a block where its rows are ordered by time.
 BLOCK_SEC = 3600
 
+#: Windows of a source in a block.
+BLOCK_WINDOWS = 3600
+
 
 def timed_blocks(df: DataFrame, ts: str) -> DataFrame:
     return in_blocks(df.drop(BLOCK), F.unix_seconds(ts), BLOCK_SEC)
@@ -133,22 +140,52 @@ def order_by_time(df: DataFrame, key: str = "file_name", ts: str = "ts",
 # ---------------------------------------------------------------- 10 Hz grid
 
 def resample_grid(df: DataFrame, signals: list[str], hz: float = 10.0, key: str = "file_name",
-                  ts: str = "ts", label: str | None = "label") -> DataFrame:
+                  ts: str = "ts", label: str | None = "label", row_id: str | None = None) -> DataFrame:
     """Mean of each signal per ``1000 / hz`` ms bucket of a source; the bucket's
     most frequent label (ties to the smallest). Rows without time are dropped.
+    Rows that are equal in ``row_id`` are copies and count once.
     Adds ``pos`` (bucket minus the source's first bucket) and ``slot_ts``."""
     period = int(1000 / hz)
     bucket = F.floor(F.unix_millis(ts) / F.lit(period)).cast("long")
-    aggs = [F.avg(s).alias(s) for s in signals]
-    if label:
-        aggs.append(F.mode(label, True).alias(label))
-    aggs.append(F.count(F.lit(1)).alias("n_rows"))
-    grid = materialize(df.filter(F.col(ts).isNotNull()).withColumn("bucket", bucket).groupBy(key, "bucket").agg(*aggs))
+    names = [*([row_id] if row_id else []), *signals, *([label] if label else [])]
+    rows = in_blocks(df.filter(F.col(ts).isNotNull()).select(key, bucket.alias("bucket"), *names), "bucket")
+    schema = T.StructType([rows.schema[key], rows.schema[BLOCK], T.StructField("bucket", T.LongType()),
+                           *[T.StructField(s, T.DoubleType()) for s in signals],
+                           *([T.StructField(label, T.StringType())] if label else []), T.StructField("n_rows", T.LongType())])
+
+    def work(block: pa.Table) -> pa.Table:
+        if row_id:
+            block = block.take(np.unique(block[row_id].to_pandas().to_numpy(), return_index=True)[1])
+        buckets, at, n_rows = np.unique(block["bucket"].to_numpy(), return_inverse=True, return_counts=True)
+        columns = {name: pa.repeat(block[name][0], len(buckets)) for name in (key, BLOCK)} | {"bucket": buckets, "n_rows": n_rows}
+        for signal in signals:
+            values = block[signal].to_numpy().astype(np.float64)
+            there = ~np.isnan(values)
+            n = np.bincount(at[there], minlength=len(buckets))
+            columns[signal] = pa.array(np.bincount(at[there], values[there], len(buckets)) / np.maximum(n, 1), mask=n == 0)
+        if label:
+            codes, known = pd.factorize(block[label].to_pandas(), sort=True)
+            columns[label] = most_frequent(at, codes, known, len(buckets))
+        return pa.table({name: columns[name] for name in schema.names})
+
+    grid = stored(dealt(rows, key, df.count()).groupBy(key, BLOCK).applyInArrow(work, schema), "grid")
     first = grid.groupBy(key).agg(F.min("bucket").alias("_first"))
     return (grid.join(first, key).withColumn("pos", F.col("bucket") - F.col("_first")).drop("_first")
                 .withColumn("slot_ts", F.timestamp_millis(F.col("bucket") * F.lit(period))))
 
 
+def most_frequent(groups: np.ndarray, codes: np.ndarray, names: np.ndarray, size: int) -> pa.Array:
+    """The most frequent of the sorted ``names`` in each of ``size`` groups, ties to the smallest; code -1 is null."""
+    there, width = codes >= 0, max(len(names), 1)
+    pairs, times = np.unique(groups[there] * width + codes[there], return_counts=True)
+    group, code = np.divmod(pairs, width)
+    best = np.lexsort((code, -times, group))
+    group, first = np.unique(group[best], return_index=True)
+    most = np.full(size, -1)
+    most[group] = code[best][first]
+    return pa.array(np.append(np.asarray(names, object), None)[most], pa.string())
+
+
 def interpolate_gaps(grid: DataFrame, signals: list[str], limit: int = 5, key: str = "file_name",
                      hz: float = 10.0, keep_occupied: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Linear fill of the first ``limit`` slots of each gap in a source's grid.
@@ -169,40 +206,54 @@ def interpolate_gaps(grid: DataFrame, signals: list[str], limit: int = 5, key: s
     later = Window.partitionBy(key).orderBy(F.col(BLOCK).desc()).rowsBetween(*BEFORE)
     ends = (grid.groupBy(key, BLOCK)
             .agg(F.min("pos").alias("_start"), *[f(v).alias(f"_{f.__name__}_{s}") for s, v in valid.items() for f in (F.min, F.max)])
-            .select(key, BLOCK, F.min("_start").over(later).alias("_start"),
+            .select(F.col(key).alias(key), F.col(BLOCK).alias(BLOCK), F.min("_start").over(later).alias("_start"),
                     *[F.max(f"_max_{s}").over(earlier).alias(f"_before_{s}") for s in signals],
                     *[F.min(f"_min_{s}").over(later).alias(f"_after_{s}") for s in signals]))
-    g = grid.join(ends.select(key, BLOCK, "_start"), [key, BLOCK])
-    next_slot = F.coalesce(F.lead("pos").over(Window.partitionBy(key, BLOCK).orderBy("pos")), "_start")
-    # The grid ends at the last occupied slot, so the last one emits only itself.
-    reach = F.least(F.col("pos") + F.lit(limit), F.coalesce(next_slot - 1, F.col("pos")))
     extra = [c for c in grid.columns if c not in signals + [key, "pos", "bucket", "slot_ts", BLOCK]]
-    g = g.withColumns({"_reach": reach, "_first": F.col("bucket") - F.col("pos")}) \
-        .withColumn("_p", F.explode(F.sequence("pos", "_reach")))
-    own = F.col("_p") == F.col("pos")
-    slots = g.select(
-        key, BLOCK, F.col("_p").alias("pos"), "_first", own.alias("occupied"),
-        *[F.when(own, F.col(s)).alias(s) for s in signals],
-        *[F.when(own, F.col(c)).alias(c) for c in extra])
-    up = Window.partitionBy(key, BLOCK).orderBy("pos").rowsBetween(*SO_FAR)
-    down = Window.partitionBy(key, BLOCK).orderBy(F.col("pos").desc()).rowsBetween(*SO_FAR)
-    slots = slots.withColumns({f"_p_{s}": F.last(v, True).over(up) for s, v in valid.items()})
-    slots = slots.withColumns({f"_n_{s}": F.last(v, True).over(down) for s, v in valid.items()})
-    slots = slots.join(ends.drop("_start"), [key, BLOCK])
-    filled = {}
-    for s in signals:
-        before, after = F.coalesce(f"_p_{s}", f"_before_{s}"), F.coalesce(f"_n_{s}", f"_after_{s}")
-        p, vp, n, vn, i = before["pos"], before[s], after["pos"], after[s], F.col("pos")
-        lin = F.when(n.isNull(), vp).otherwise(vp + (vn - vp) * (i - p) / (n - p))
-        filled[s] = (F.when(F.col(s).isNotNull(), F.col(s))
-                     .when(p.isNotNull() & (i - p <= limit), lin))
-    out = slots.withColumns(filled)
-    any_value = F.lit(False)
-    for s in signals:
-        any_value = any_value | F.col(s).isNotNull()
-    out = out.filter(any_value | F.col("occupied")) if keep_occupied else out.filter(any_value)
-    out = out.withColumn("slot_ts", F.timestamp_millis((F.col("_first") + F.col("pos")) * F.lit(period)))
-    return out.select(key, "pos", "slot_ts", "_first", "occupied", *signals, *extra)
+    types = {"pos": T.LongType(), "_first": T.LongType(), "occupied": T.BooleanType(), **{s: T.DoubleType() for s in signals}}
+    schema = T.StructType([grid.schema[key], *[T.StructField(*x) for x in types.items()], *[grid.schema[c] for c in extra]])
+
+    def work(block: pa.Table, around: pa.Table) -> pa.Table:
+        columns = filled_block(block.sort_by("pos"), around.to_pylist()[0], signals, extra, limit, keep_occupied)
+        columns[key] = pa.repeat(block[key][0], len(columns["pos"]))
+        return pa.table({name: columns[name] for name in schema.names})
+
+    rows = grid.drop("slot_ts").withColumn("_first", F.col("bucket") - F.col("pos"))
+    out = dealt(rows, key, grid.count()).groupBy(key, BLOCK).cogroup(ends.groupBy(key, BLOCK)).applyInArrow(work, schema)
+    slot_ts = F.timestamp_millis((F.col("_first") + F.col("pos")) * F.lit(period))
+    return out.select(key, "pos", slot_ts.alias("slot_ts"), "_first", "occupied", *signals, *extra)
+
+
+def filled_block(block: pa.Table, around: dict, signals: list[str], extra: list[str], limit: int,
+                 keep_occupied: bool) -> dict[str, pa.Array]:
+    """Occupied and filled slots of a block of a grid. ``around`` has each signal's nearest values in
+    other blocks, and the next occupied slot after the block."""
+    pos = block["pos"].to_numpy()
+    # The grid ends at the last occupied slot, so the last one emits only itself.
+    following = np.append(pos[1:], pos[-1] + 1 if around["_start"] is None else around["_start"])
+    reach = np.minimum(following - pos, limit + 1)
+    origin = np.repeat(np.arange(len(pos)), reach)
+    after = np.arange(len(origin)) - np.repeat(np.cumsum(reach) - reach, reach)
+    places, own = pos[origin] + after, after == 0
+    out, some = {}, own & keep_occupied
+    for signal in signals:
+        values = block[signal].to_numpy().astype(np.float64)
+        there = ~np.isnan(values)
+        known = [[at["pos"], at[signal]] for at in (around[f"_before_{signal}"], around[f"_after_{signal}"]) if at]
+        split = 1 if around[f"_before_{signal}"] else 0
+        at = np.concatenate([[p for p, _ in known[:split]], pos[there], [p for p, _ in known[split:]], [np.inf]])
+        value = np.concatenate([[v for _, v in known[:split]], values[there], [v for _, v in known[split:]], [np.nan]])
+        last = np.searchsorted(at, places, "right") - 1
+        gap, following_value = places - at[last], value[np.minimum(last + 1, len(at) - 1)]
+        with np.errstate(invalid="ignore"):
+            slope = (following_value - value[last]) * gap / (at[np.minimum(last + 1, len(at) - 1)] - at[last])
+        filled = value[last] + np.where((gap == 0) | np.isnan(following_value), 0.0, slope)
+        empty = (last < 0) | (gap > limit)
+        out[signal] = pa.array(filled, mask=empty)
+        some |= ~empty
+    out |= {"pos": pa.array(places), "occupied": pa.array(own), "_first": pa.repeat(block["_first"][0], len(places))}
+    out |= {c: block[c].combine_chunks().take(pa.array(origin, mask=~own)) for c in extra}
+    return {name: column.filter(pa.array(some)) for name, column in out.items()}
 
 
 STATS = ["mean", "std", "min", "max", "med", "delta"]
@@ -217,65 +268,100 @@ def hopping_windows(slots: DataFrame, signals: list[str], window_sec: float = 3.
     """Windows ``k`` covering slots ``k*step .. k*step + win - 1`` of a filled
     grid, each existing only if it fits before the source's last slot.
 
-    Each slot is sent to the (at most ``ceil(win / step)``) windows that
-    contain it and the windows are plain group-by aggregates: mean, population
+    A source is cut into blocks of windows; slots at the start of a block also go to
+    the block before, whose last windows reach into it. Each window has mean, population
     std, min, max, exact median, and ``delta`` = value at the last slot minus
     value at the first. Windows with every feature null are dropped. With
     ``label``, adds the most frequent non-null label of occupied slots
     (ties to the smallest) and ``n_labelled``.
     """
     win, step = int(window_sec * hz), int(step_sec * hz)
-    period = int(1000 / hz)
-    slots = materialize(slots)
-    s = slots.join(slots.groupBy(key).agg(F.max("pos").alias("_last")), key)
-    k_lo = F.greatest(F.lit(0), F.ceil((F.col("pos") - F.lit(win - 1)) / F.lit(step)).cast("long"))
-    k_hi = F.least(F.floor(F.col("pos") / F.lit(step)).cast("long"),
-                   F.floor((F.col("_last") - F.lit(win - 1)) / F.lit(step)).cast("long"))
-    s = s.filter(k_lo <= k_hi).withColumn("window_id", F.explode(F.sequence(k_lo, k_hi)))
-    start = F.col("window_id") * F.lit(step)
-    end = start + F.lit(win - 1)
-    aggs = [F.first("_first").alias("_first")]
-    for sig in signals:
-        aggs += [F.avg(sig).alias(f"{sig}_mean"), F.stddev_pop(sig).alias(f"{sig}_std"),
-                 F.min(sig).alias(f"{sig}_min"), F.max(sig).alias(f"{sig}_max"),
-                 F.median(sig).alias(f"{sig}_med"),
-                 (F.max(F.when(F.col("pos") == end, F.col(sig)))
-                  - F.max(F.when(F.col("pos") == start, F.col(sig)))).alias(f"{sig}_delta")]
-    if label:
-        aggs += [F.mode(label, True).alias(label), F.count(label).alias("n_labelled")]
-    out = s.groupBy(key, "window_id").agg(*aggs)
+    period, size = int(1000 / hz), step * BLOCK_WINDOWS
+    slots = stored(slots.select(key, "pos", "_first", *signals, *([label] if label else [])), "slots")
+    blocks = F.array_distinct(F.array(*[F.floor((F.col("pos") - F.lit(back)) / F.lit(size)) for back in (0, win - 1)]))
+    rows = slots.join(slots.groupBy(key).agg(F.max("pos").alias("_last")), key).withColumn(BLOCK, F.explode(blocks))
     feats = window_feature_names(signals)
-    some = F.lit(False)
-    for f in feats:
-        some = some | F.col(f).isNotNull()
-    out = out.filter(some)
-    out = out.withColumns({
-        "t_start": F.timestamp_millis((F.col("_first") + F.col("window_id") * F.lit(step)) * F.lit(period)),
-        "t_end": F.timestamp_millis((F.col("_first") + F.col("window_id") * F.lit(step) + F.lit(win - 1))
-                                    * F.lit(period)),
-    })
     tail = [label, "n_labelled"] if label else []
+    schema = T.StructType([slots.schema[key], T.StructField("window_id", T.LongType()), T.StructField("_first", T.LongType()),
+                           *[T.StructField(f, T.DoubleType()) for f in feats],
+                           *([T.StructField(label, T.StringType()), T.StructField("n_labelled", T.LongType())] if label else [])])
+
+    def work(block: pa.Table) -> pa.Table:
+        columns = window_statistics(block, signals, win, step, size, label)
+        source = {name: pa.repeat(block[name][0], len(columns["window_id"])) for name in (key, "_first")}
+        return pa.table({name: (source | columns)[name] for name in schema.names})
+
+    out = dealt(rows.filter(F.col(BLOCK) >= 0), key, slots.count()).groupBy(key, BLOCK).applyInArrow(work, schema)
+    start = F.col("_first") + F.col("window_id") * F.lit(step)
+    out = out.withColumns({"t_start": F.timestamp_millis(start * F.lit(period)),
+                           "t_end": F.timestamp_millis((start + F.lit(win - 1)) * F.lit(period))})
     return out.select(key, "window_id", "t_start", "t_end", *feats, *tail)
 
 
+def window_statistics(block: pa.Table, signals: list[str], win: int, step: int, size: int,
+                      label: str | None) -> dict[str, np.ndarray | pa.Array]:
+    """The features of the windows that begin in a block of one source's slots."""
+    block = block.sort_by("pos")
+    pos, last, number = block["pos"].to_numpy(), block["_last"][0].as_py(), block[BLOCK][0].as_py()
+    k = np.unique(np.concatenate([pos // step - back for back in range(-(-win // step))]))
+    k = k[(k * step >= number * size) & (k >= 0) & (k * step < (number + 1) * size) & (k * step + win - 1 <= last)]
+    places = k[:, None] * step + np.arange(win)
+    at = np.minimum(np.searchsorted(pos, places), len(pos) - 1)
+    at[pos[at] != places] = len(pos)  # an empty slot
+    own, out, some = np.arange(len(k)), {}, np.zeros(len(k), bool)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for signal in signals:
+            values = np.append(block[signal].to_numpy().astype(np.float64), np.nan)[at]
+            ranked, n = np.sort(values, axis=1), (~np.isnan(values)).sum(1)
+            low, high = ranked[:, 0], ranked[own, np.maximum(n - 1, 0)]
+            away = values - low[:, None]  # equal values then have no deviation at all
+            away -= (np.nansum(away, axis=1) / n)[:, None]
+            std = np.where(np.isfinite(high - low), np.sqrt(np.nansum(away ** 2, axis=1) / n), np.nan)
+            middle = (ranked[own, np.maximum(n - 1, 0) // 2] + ranked[own, np.minimum(n // 2, win - 1)]) / 2
+            empty, ends = n == 0, np.isnan(values[:, 0]) | np.isnan(values[:, -1])
+            for stat, value in zip(STATS, (np.nansum(values, axis=1) / n, std, low, high, middle, values[:, -1] - values[:, 0])):
+                out[f"{signal}_{stat}"] = pa.array(value, mask=ends if stat == "delta" else empty)
+            some |= ~empty
+    if label:
+        codes, names = pd.factorize(block[label].to_pandas(), sort=True)
+        found = np.append(codes, -1)[at]
+        out[label] = most_frequent(np.repeat(own, win), found.ravel(), names, len(k))
+        out["n_labelled"] = pa.array((found >= 0).sum(1))
+    return {name: column.filter(pa.array(some)) for name, column in (out | {"window_id": pa.array(k)}).items()}
+
+
 def fill_forward_backward(df: DataFrame, cols: list[str], key: str = "file_name",
                           order: list[str] = ("window_id",), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """A null takes the latest earlier non-null value of its column in the
-    source; leading nulls take the earliest later one."""
-    block = Window.partitionBy(key, BLOCK).orderBy(*order)
-    whole = block.rowsBetween(UNBOUNDED, Window.unboundedFollowing)
-    rows = materialize(in_blocks(df, order[0], block_rows).withColumns({
-        "_end": F.lead(order[0]).over(block).isNull(),
-        **{f"_last_{c}": F.last(c, True).over(block.rowsBetween(*SO_FAR)) for c in cols},
-        **{f"_first_{c}": F.first(c, True).over(whole) for c in cols}}))
-    # one row per block tells what the blocks before and after it need
-    earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(*BEFORE)
-    later = Window.partitionBy(key).orderBy(F.col(BLOCK).desc()).rowsBetween(*BEFORE)
-    ends = rows.filter("_end").select(
-        key, BLOCK, *[F.last(f"_last_{c}", True).over(earlier).alias(f"_before_{c}") for c in cols],
-        *[F.last(f"_first_{c}", True).over(later).alias(f"_after_{c}") for c in cols])
-    return rows.join(ends, [key, BLOCK]).withColumns({
-        c: F.coalesce(*[f"_{where}_{c}" for where in ("last", "before", "first", "after")]) for c in cols}).select(*df.columns)
+    source; leading nulls take the earliest later one.
+
+    Where a source has several blocks, each is worked on between a row with the last values
+    before it and a row with the first ones after it."""
+    order, place = list(order), T.StructField("_place", T.IntegerType())
+    df = stored(df, "unfilled")
+    names, rows = df.columns, in_blocks(df, order[0], block_rows)
+    several = rows.groupBy(key).agg(F.min(BLOCK).alias("_low"), F.max(BLOCK).alias("_high")).filter("_low < _high").select(key)
+    filled = [rows.schema[c] for c in cols]
+
+    def edges(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(order)
+        last, first = block.ffill().iloc[[-1]], block.bfill().iloc[[0]]
+        return pd.concat([last.assign(_place=-1), first.assign(_place=1)])[[key, BLOCK, "_place", *cols]]
+
+    def fill(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["_place", *order])
+        block[cols] = block[cols].ffill().bfill()
+        return block[block["_place"] == 0][names]
+
+    ends = stored(rows.join(several, key, "left_semi").groupBy(key, BLOCK).applyInPandas(
+        edges, T.StructType([rows.schema[key], rows.schema[BLOCK], place, *filled])), "block_ends")
+    around = [ends.filter(F.col("_place") == side).select(key, BLOCK, "_place", *[
+        F.last(c, True).over(Window.partitionBy(key).orderBy(towards).rowsBetween(*BEFORE)).alias(c) for c in cols])
+        for side, towards in ((-1, F.col(BLOCK).asc()), (1, F.col(BLOCK).desc()))]
+    rows = rows.withColumn("_place", F.lit(0))
+    for side in around:
+        rows = rows.unionByName(side, allowMissingColumns=True)
+    return dealt(rows, key, df.count()).groupBy(key, BLOCK).applyInPandas(fill, df.schema)
 
 
 def blocked_rolling_features(df: DataFrame, signals: list[str], window: int = 30, key: str = "file_name",

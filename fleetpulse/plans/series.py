@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.signals import PANEL_SIGNALS, ROLLING_SIGNALS
 from fleetpulse.operators import features as FT
 from fleetpulse.operators.blocks import BLOCK_ROWS, carry_forward
-from fleetpulse.session import materialize
-from fleetpulse.sources.tables import clean_readings
+from fleetpulse.session import stored
+from fleetpulse.sources.tables import clean_columns, clean_readings, read_table
 
 TIME_ORDER = ["ts", "line_no", "reading_id"]
 
@@ -74,8 +74,8 @@ def warm_rolling_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- 10 Hz grid
 
 def grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = clean_readings(spark, tables_dir, ordered=True)
-    return FT.resample_grid(df, PANEL_SIGNALS, 10.0)
+    df = clean_columns(read_table(spark, tables_dir, "readings"))
+    return FT.resample_grid(df, PANEL_SIGNALS, 10.0, row_id="reading_id")
 
 
 def resample_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def hopping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hopping 3 s windows every 1 s with features and the majority label, stored once."""
     with wide_plans(spark):
-        return materialize(hopping(spark, tables_dir))
+        return stored(hopping(spark, tables_dir), "windows")
 
 
 def window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +134,7 @@ def window_majority_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filled_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = FT.window_feature_names(PANEL_SIGNALS) + ["label"]
     with wide_plans(spark):
-        return materialize(FT.fill_forward_backward(hopping(spark, tables_dir).drop("n_labelled"), cols))
+        return stored(FT.fill_forward_backward(hopping(spark, tables_dir).drop("n_labelled"), cols), "filled_windows")
 
 
 def fill_window_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
