@@ -20,8 +20,6 @@ from fleetpulse.operators.blocks import (BEFORE, BLOCK, BLOCK_ROWS, SO_FAR, carr
                                          with_recent_values)
 from fleetpulse.session import materialize, stored
 
-UNBOUNDED = Window.unboundedPreceding
-
 #: Seconds of a source in a block where its rows are ordered by time.
 BLOCK_SEC = 3600
 
@@ -319,7 +317,8 @@ def window_statistics(block: pa.Table, signals: list[str], win: int, step: int,
             std = np.where(np.isfinite(high - low), np.sqrt(np.nansum(away ** 2, axis=1) / n), np.nan)
             middle = (ranked[own, np.maximum(n - 1, 0) // 2] + ranked[own, np.minimum(n // 2, win - 1)]) / 2
             empty, ends = n == 0, np.isnan(values[:, 0]) | np.isnan(values[:, -1])
-            for stat, value in zip(STATS, (np.nansum(values, axis=1) / n, std, low, high, middle, values[:, -1] - values[:, 0])):
+            total = np.nancumsum(values, axis=1)[:, -1]  # in the order of the slots
+            for stat, value in zip(STATS, (total / n, std, low, high, middle, values[:, -1] - values[:, 0])):
                 out[f"{signal}_{stat}"] = pa.array(value, mask=ends if stat == "delta" else empty)
             some |= ~empty
     if label:
