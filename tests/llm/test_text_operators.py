@@ -7,11 +7,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetpulse.llm import chat, fertility, jaccard, language, maxent, ordinal, packing, pages, pieces, search
+from fleetpulse.llm import chat, fertility, jaccard, language, maxent, ordinal, packing, pages, pieces, search, tokens
 
 DOCS = "doc_id long, text string, lang string, kept boolean, n_words int"
 WORDS = "the quick brown fox jumps over a lazy dog and runs far away from home while rain falls".split()
@@ -45,6 +46,22 @@ def test_base_measures_match_plain_counts(docs):
     assert fertility.keep_good(docs).columns == docs.columns
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    known, alone = tokens._byte_bpe(None), []
+    known.clear()
+    encode = known.encode
+    monkeypatch.setattr(known, "encode", lambda word: alone.append(word) or encode(word))
+    # made up for the test: line ends, repeats, letters of several bytes and a word that is too long to keep
+    texts = ["start of it\n\n and more\tof it", "caf\u00e9 \U0001F600 it's 12,5 " + "x" * 60, None, " two  spaces ", ""]
+    ids, starts = tokens.byte_bpe_ids(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [
+        tokens.byte_bpe(None).encode_ordinary(text or "") for text in texts]
+    alone.clear()
+    known.clear()
+    tokens.byte_bpe_ids(pa.array(["start of it\n\n and more\tof it"]))
+    assert alone == ["start"]
+
+
 def test_packed_pieces_hold_every_id_once(docs):
     from tokenizers import Tokenizer
 
